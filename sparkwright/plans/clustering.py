@@ -232,3 +232,168 @@ def best_k_by_silhouette(spark: SparkSession, tables_dir: str, k_start: int = 2,
     swept = kmeans_sweep(spark, tables_dir, k_start, h, max_iter, sample_size, seed)
     return (swept.where(F.col("silhouette").isNotNull()).orderBy(F.col("silhouette").desc(), "k").limit(1)
             .select("k", "silhouette", "cost"))
+
+
+# Reference SQL (DuckDB dialect) over the views ``labeled_point_lines`` and ``point_lines``.
+# Silhouettes are stated literally, as sums over pairs of a point and a sampled point, which is
+# independent of the closed form the DataFrame code uses.
+_TRIM = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+_DECIMAL = r"'[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?'"
+
+
+def _split_sql(table: str, delimiter: str) -> str:
+    return rf"""
+SELECT line_id, file_name, line_no, line, text,
+       CASE WHEN text = '' THEN ['']
+            WHEN regexp_replace(text, '{delimiter}+$', '') = '' THEN []::VARCHAR[]
+            ELSE string_split(regexp_replace(text, '{delimiter}+$', ''), '{delimiter}') END AS fields
+FROM (SELECT *, regexp_replace(line, '\r$', '') AS text FROM {table})
+"""
+
+
+LABELED_CLASSIFIED_SQL = f"""
+SELECT line_id, file_name, line_no, line,
+       CASE WHEN len(fields) >= 2 AND coalesce(list_bool_and(list_transform(coords,
+                      lambda x: regexp_full_match({_TRIM.format(x='x')}, {_DECIMAL}))), false)
+                 AND regexp_full_match(label, '[+-]?\\d+') AND TRY_CAST(label AS INTEGER) IS NOT NULL
+            THEN list_transform(coords, lambda x: TRY_CAST({_TRIM.format(x='x')} AS DOUBLE)) END AS features,
+       CASE WHEN regexp_full_match(label, '[+-]?\\d+') THEN TRY_CAST(label AS INTEGER) END AS cluster
+FROM (SELECT *, fields[1:len(fields) - 1] AS coords, fields[len(fields)] AS label
+      FROM ({_split_sql('labeled_point_lines', ',')}))
+"""
+
+READ_LABELED_POINTS_SQL = f"""
+SELECT line_id AS point_id, features, cluster FROM ({LABELED_CLASSIFIED_SQL}) WHERE features IS NOT NULL
+"""
+
+CLUSTER_SIZES_SQL = f"""
+SELECT l.range::INTEGER AS cluster, coalesce(c.n, 0)::BIGINT AS size
+FROM range(6) l LEFT JOIN (SELECT cluster, count(*) AS n FROM ({READ_LABELED_POINTS_SQL}) GROUP BY cluster) c
+ON l.range = c.cluster
+"""
+
+SAMPLING_FRACTIONS_SQL = f"""
+SELECT cluster, size, CASE WHEN size = 0 THEN 1.0 ELSE least(20.0 / size, 1.0) END AS fraction
+FROM ({CLUSTER_SIZES_SQL})
+"""
+
+WITH_CLUSTER_SIZE_SQL = f"""
+SELECT p.point_id, p.cluster, s.size, least(20, s.size)::BIGINT AS denom
+FROM ({READ_LABELED_POINTS_SQL}) p JOIN ({CLUSTER_SIZES_SQL}) s USING (cluster)
+"""
+
+STRATIFIED_SAMPLE_SQL = f"""
+SELECT p.point_id, p.features, p.cluster
+FROM ({READ_LABELED_POINTS_SQL}) p JOIN ({SAMPLING_FRACTIONS_SQL}) f USING (cluster)
+WHERE ('0x' || substr(md5('42:' || p.point_id), 1, 8))::BIGINT / 4294967296.0 < f.fraction
+"""
+
+_SQDIST = "list_sum(list_transform(list_zip(p.features, q.features), lambda z: (z[1] - z[2]) * (z[1] - z[2])))"
+
+CLUSTER_DISTANCE_SUMS_SQL = f"""
+WITH pts AS ({READ_LABELED_POINTS_SQL}), samp AS ({STRATIFIED_SAMPLE_SQL}),
+     sums AS (SELECT p.point_id, q.cluster AS target_cluster, sum({_SQDIST}) AS ds FROM pts p, samp q GROUP BY ALL)
+SELECT p.point_id, p.cluster, l.range::INTEGER AS target_cluster, coalesce(s.ds, 0.0) AS dist_sum
+FROM pts p CROSS JOIN range(6) l LEFT JOIN sums s ON s.point_id = p.point_id AND s.target_cluster = l.range
+"""
+
+
+def _silhouette_sql(sample_sql: str, divisor: str, scored: str = "pts") -> str:
+    """Per-point a, b, s over ``scored`` points against ``sample_sql``, divisor per target cluster."""
+    return f"""
+WITH pts AS ({READ_LABELED_POINTS_SQL}), samp AS ({sample_sql}), sizes AS ({CLUSTER_SIZES_SQL}),
+     drawn AS (SELECT cluster, count(*) AS m FROM samp GROUP BY cluster),
+     sums AS (SELECT p.point_id, q.cluster AS j, sum({_SQDIST}) AS ds FROM {scored} p, samp q GROUP BY ALL),
+     d AS (SELECT p.point_id, p.cluster, l.range AS j,
+                  CASE WHEN coalesce(dr.m, 0) = 0 THEN 0.0 ELSE coalesce(s.ds, 0.0) / ({divisor}) END AS dj
+           FROM {scored} p CROSS JOIN range(6) l
+           JOIN sizes sz ON sz.cluster = l.range LEFT JOIN drawn dr ON dr.cluster = l.range
+           LEFT JOIN sums s ON s.point_id = p.point_id AND s.j = l.range),
+     ab AS (SELECT point_id, cluster, max(CASE WHEN j = cluster THEN dj END) AS a,
+                   min(CASE WHEN j <> cluster THEN dj END) AS b FROM d GROUP BY point_id, cluster)
+SELECT point_id, cluster, a, b, CASE WHEN greatest(a, b) > 0 THEN (b - a) / greatest(a, b) END AS s FROM ab
+"""
+
+
+POINT_SILHOUETTE_SQL = _silhouette_sql(STRATIFIED_SAMPLE_SQL, "least(20, sz.size)")
+
+_DEFINED = f"(SELECT min(size) > 0 FROM ({CLUSTER_SIZES_SQL}))"
+
+APPROX_SILHOUETTE_SQL = f"""
+SELECT CASE WHEN {_DEFINED} AND count(s) = count(*) THEN avg(s) END AS silhouette, count(*)::BIGINT AS n_points
+FROM ({POINT_SILHOUETTE_SQL})
+"""
+
+SAMPLE_SILHOUETTE_SQL = f"""
+SELECT CASE WHEN {_DEFINED} AND count(s) = count(*) THEN avg(s) END AS silhouette, count(*)::BIGINT AS n_points
+FROM ({_silhouette_sql(STRATIFIED_SAMPLE_SQL, "least(20, sz.size)", scored="samp")})
+"""
+
+SAMPLE_SILHOUETTE_ACTUAL_SQL = f"""
+SELECT CASE WHEN {_DEFINED} AND count(s) = count(*) THEN avg(s) END AS silhouette, count(*)::BIGINT AS n_points
+FROM ({_silhouette_sql(STRATIFIED_SAMPLE_SQL, "dr.m", scored="samp")})
+"""
+
+EXACT_SILHOUETTE_SQL = f"""
+SELECT CASE WHEN {_DEFINED} AND count(s) = count(*) THEN avg(s) END AS silhouette, count(*)::BIGINT AS n_points
+FROM ({_silhouette_sql(READ_LABELED_POINTS_SQL, "sz.size")})
+"""
+
+SILHOUETTE_PER_CLUSTER_SQL = f"""
+WITH sc AS ({POINT_SILHOUETTE_SQL}), samp AS ({STRATIFIED_SAMPLE_SQL})
+SELECT z.cluster, z.size, (SELECT count(*) FROM samp WHERE samp.cluster = z.cluster)::BIGINT AS n_sampled,
+       (SELECT CASE WHEN count(*) > 0 AND count(s) = count(*) THEN avg(s) END FROM sc WHERE sc.cluster = z.cluster)
+         AS silhouette
+FROM ({CLUSTER_SIZES_SQL}) z
+"""
+
+SILHOUETTE_REPORT_SQL = f"""
+SELECT a.n_points, s.n_points AS n_sampled, a.silhouette AS approx_silhouette, s.silhouette AS sample_silhouette
+FROM ({APPROX_SILHOUETTE_SQL}) a, ({SAMPLE_SILHOUETTE_SQL}) s
+"""
+
+CLUSTER_CENTROIDS_SQL = f"""
+WITH pts AS ({READ_LABELED_POINTS_SQL}),
+     c AS (SELECT cluster, count(*)::BIGINT AS size, [avg(features[1]), avg(features[2])] AS center
+           FROM pts GROUP BY cluster)
+SELECT c.cluster, c.size, c.center,
+       sum(list_sum(list_transform(list_zip(p.features, c.center), lambda z: (z[1] - z[2]) * (z[1] - z[2])))) AS sse
+FROM c JOIN pts p USING (cluster) GROUP BY c.cluster, c.size, c.center
+"""
+
+MISASSIGNED_POINTS_SQL = f"""
+WITH pts AS ({READ_LABELED_POINTS_SQL}), c AS ({CLUSTER_CENTROIDS_SQL}),
+     d AS (SELECT p.point_id, p.cluster, c.cluster AS j,
+                  list_sum(list_transform(list_zip(p.features, c.center), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS dist
+           FROM pts p, c),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY dist, j) AS r FROM d)
+SELECT n.point_id, n.cluster, n.j::INTEGER AS nearest_cluster, o.dist AS own_dist, n.dist AS nearest_dist
+FROM ranked n JOIN d o ON o.point_id = n.point_id AND o.j = o.cluster
+WHERE n.r = 1 AND o.dist > n.dist
+"""
+
+POINTS_CLASSIFIED_SQL = f"""
+SELECT line_id, file_name, line_no, line,
+       CASE WHEN len(coords) >= 1 AND coalesce(list_bool_and(list_transform(coords,
+                      lambda x: regexp_full_match({_TRIM.format(x='x')}, {_DECIMAL}))), false)
+            THEN list_transform(coords, lambda x: TRY_CAST({_TRIM.format(x='x')} AS DOUBLE)) END AS features
+FROM (SELECT *, fields[1:len(fields) - 1] AS coords FROM ({_split_sql('point_lines', ' ')}))
+"""
+
+READ_POINTS_SQL = f"SELECT line_id AS point_id, features FROM ({POINTS_CLASSIFIED_SQL}) WHERE features IS NOT NULL"
+
+COUNT_POINTS_SQL = f"""
+SELECT count(*)::BIGINT AS n_lines, count(features)::BIGINT AS n_points,
+       count(*) FILTER (WHERE len(features) = 7)::BIGINT AS n_full_dims
+FROM ({POINTS_CLASSIFIED_SQL})
+"""
+
+ASSIGN_CLUSTERS_SQL = f"""
+WITH pts AS (SELECT point_id, features FROM ({READ_POINTS_SQL}) WHERE len(features) = 7),
+     c AS (SELECT (row_number() OVER (ORDER BY point_id) - 1)::INTEGER AS j, features AS center
+           FROM pts ORDER BY point_id LIMIT 10),
+     d AS (SELECT p.point_id, c.j, list_sum(list_transform(list_zip(p.features, c.center),
+                                                     lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS dist FROM pts p, c),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY dist, j) AS r FROM d)
+SELECT point_id, j AS cluster, dist FROM ranked WHERE r = 1
+"""
