@@ -142,3 +142,70 @@ def quarantine_summary(spark: SparkSession, tables_dir: str, k: int = 6, labeled
         rejected = q if rejected is None else rejected.unionByName(q)
     return rejected.groupBy("table_name", "file_name", "reason").agg(
         F.count(F.lit(1)).alias("n_lines"), F.min("line_no").alias("first_line_no"))
+
+
+# Reference SQL (DuckDB dialect) over the landing views: the same classification of every line
+# into an accepted row or a quarantine reason, written with string_split and regular expressions.
+_TRIM = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+_NUMBER = r"'[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)'"
+
+REVIEW_OUTCOMES_SQL = rf"""
+WITH t AS (SELECT *, regexp_replace(line, '\r$', '') AS text FROM review_lines),
+     f AS (SELECT *, CASE WHEN text = '' THEN ['']
+                          WHEN regexp_replace(text, ',+$', '') = '' THEN []::VARCHAR[]
+                          ELSE string_split(regexp_replace(text, ',+$', ''), ',') END AS fields FROM t)
+SELECT line_id, file_name, line_no, line, received_at::TIMESTAMP AS received_at,
+       fields[1] AS product_id, fields[2] AS user_id, TRY_CAST({_TRIM.format(x='fields[3]')} AS DOUBLE) AS rating,
+       CASE WHEN regexp_full_match(fields[4], '[+-]?\d+')
+            THEN make_timestamp(TRY_CAST(fields[4] AS BIGINT) * 1000000) END AS review_time,
+       CASE WHEN regexp_full_match(text, '[\x00-\x20]*') THEN 'empty'
+            WHEN len(fields) < 3 THEN 'too_few_fields'
+            WHEN NOT regexp_full_match({_TRIM.format(x='fields[3]')}, {_NUMBER}) THEN 'bad_rating' END AS reason
+FROM f
+"""
+
+INGEST_REVIEWS_SQL = f"""
+SELECT line_id, file_name, line_no, product_id, user_id, rating, review_time, received_at
+FROM ({REVIEW_OUTCOMES_SQL}) WHERE reason IS NULL
+"""
+
+INGEST_DOCUMENTS_SQL = r"""
+SELECT line_id AS doc_id, file_name, line_no, text,
+       len(CASE WHEN text = '' THEN [''] WHEN rtrim(text, ' ') = '' THEN []::VARCHAR[]
+                ELSE string_split(rtrim(text, ' '), ' ') END)::BIGINT AS n_tokens
+FROM (SELECT *, regexp_replace(line, '\r$', '') AS text FROM doc_lines)
+"""
+
+
+def _labeled_outcomes_sql() -> str:
+    from sparkwright.plans.clustering import LABELED_CLASSIFIED_SQL
+    return f"""
+SELECT *, CASE WHEN features IS NULL THEN 'unparsable' WHEN len(features) <> 2 THEN 'bad_dims'
+               WHEN cluster < 0 OR cluster >= 6 THEN 'bad_label' END AS reason
+FROM ({LABELED_CLASSIFIED_SQL})
+"""
+
+
+def _point_outcomes_sql() -> str:
+    from sparkwright.plans.clustering import POINTS_CLASSIFIED_SQL
+    return f"""
+SELECT *, CASE WHEN features IS NULL THEN 'unparsable' WHEN len(features) <> 7 THEN 'bad_dims' END AS reason
+FROM ({POINTS_CLASSIFIED_SQL})
+"""
+
+
+INGEST_LABELED_POINTS_SQL = f"""
+SELECT line_id AS point_id, file_name, features, cluster FROM ({_labeled_outcomes_sql()}) WHERE reason IS NULL
+"""
+
+INGEST_POINTS_SQL = f"SELECT line_id AS point_id, file_name, features FROM ({_point_outcomes_sql()}) WHERE reason IS NULL"
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT table_name, file_name, reason, count(*)::BIGINT AS n_lines, min(line_no)::INTEGER AS first_line_no
+FROM (SELECT 'review_lines' AS table_name, file_name, reason, line_no FROM ({REVIEW_OUTCOMES_SQL}) WHERE reason IS NOT NULL
+      UNION ALL
+      SELECT 'labeled_point_lines', file_name, reason, line_no FROM ({_labeled_outcomes_sql()}) WHERE reason IS NOT NULL
+      UNION ALL
+      SELECT 'point_lines', file_name, reason, line_no FROM ({_point_outcomes_sql()}) WHERE reason IS NOT NULL)
+GROUP BY table_name, file_name, reason
+"""

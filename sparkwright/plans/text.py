@@ -193,3 +193,8 @@ SELECT d.file_name, d.n_documents::BIGINT AS n_documents, coalesce(t.n_tokens, 0
        coalesce(w.n_words, 0)::BIGINT AS n_words, (w.len_sum // w.n_words)::BIGINT AS avg_len
 FROM docs d LEFT JOIN toks t USING (file_name) LEFT JOIN words w USING (file_name)
 """
+
+STREAMING_VOCABULARY_SIZE_SQL = f"""
+SELECT (SELECT count(*) FROM doc_lines)::BIGINT AS n_documents, count(DISTINCT word)::BIGINT AS n_words
+FROM ({TOKENS_SQL})
+"""
