@@ -91,10 +91,17 @@ def cluster_moments(points: DataFrame, dims: int, cluster: str = "cluster") -> d
     return out
 
 
-def summarize(clustering: DataFrame, k: int, t: int | None, seed: int = 42) -> ClusterSummary:
-    """Sizes, sampling fractions and sample moments. ``t=None`` samples every point."""
+def summarize(clustering: DataFrame, k: int, t: int | None, seed: int = 42,
+              sample: DataFrame | None = None) -> ClusterSummary:
+    """Sizes, sampling fractions and sample moments. ``t=None`` samples every point.
+
+    ``sample`` replaces the hash sample with given points (a subset of the clustering); the
+    divisors still use ``t`` and the full cluster sizes.
+    """
     sizes, dims = cluster_dimensions(clustering, k)
-    if t is None:
+    if sample is not None:
+        fractions = tuple(1.0 for _ in sizes)
+    elif t is None:
         fractions = tuple(1.0 for _ in sizes)
         sample = clustering
     else:
@@ -175,21 +182,21 @@ def mean_score(scores: DataFrame, summary: ClusterSummary) -> DataFrame:
 
 
 def approx_silhouette(clustering: DataFrame, k: int, t: int | None = None, seed: int = 42,
-                      summary: ClusterSummary | None = None) -> DataFrame:
+                      summary: ClusterSummary | None = None, sample: DataFrame | None = None) -> DataFrame:
     """Mean sample-based silhouette over all points; exact when ``t`` covers every cluster."""
-    summary = summary or summarize(clustering, k, t, seed)
+    summary = summary or summarize(clustering, k, t, seed, sample)
     return mean_score(score_points(clustering, summary), summary)
 
 
 def sample_silhouette(clustering: DataFrame, k: int, t: int, seed: int = 42, denominator: str = "expected",
-                      summary: ClusterSummary | None = None) -> DataFrame:
+                      summary: ClusterSummary | None = None, sample: DataFrame | None = None) -> DataFrame:
     """Mean silhouette over the sampled points only, scored against the same sample.
 
     ``denominator='expected'`` divides by ``min(t, n_j)`` from the full data, ``'actual'`` by the
     number of points drawn from each cluster (the sample's own silhouette).
     """
-    summary = summary or summarize(clustering, k, t, seed)
-    sampled = clustering.where(sampled_flag(summary))
+    summary = summary or summarize(clustering, k, t, seed, sample)
+    sampled = sample if sample is not None else clustering.where(sampled_flag(summary))
     return mean_score(score_points(sampled, summary, denominator), summary)
 
 

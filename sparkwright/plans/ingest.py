@@ -149,7 +149,7 @@ def quarantine_summary(spark: SparkSession, tables_dir: str, k: int = 6, labeled
 _TRIM = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 _NUMBER = r"'[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)'"
 
-REVIEW_OUTCOMES_SQL = rf"""
+REVIEW_CLASSIFICATION_SQL = rf"""
 WITH t AS (SELECT *, regexp_replace(line, '\r$', '') AS text FROM review_lines),
      f AS (SELECT *, CASE WHEN text = '' THEN ['']
                           WHEN regexp_replace(text, ',+$', '') = '' THEN []::VARCHAR[]
@@ -166,7 +166,7 @@ FROM f
 
 INGEST_REVIEWS_SQL = f"""
 SELECT line_id, file_name, line_no, product_id, user_id, rating, review_time, received_at
-FROM ({REVIEW_OUTCOMES_SQL}) WHERE reason IS NULL
+FROM ({REVIEW_CLASSIFICATION_SQL}) WHERE reason IS NULL
 """
 
 INGEST_DOCUMENTS_SQL = r"""
@@ -202,7 +202,7 @@ INGEST_POINTS_SQL = f"SELECT line_id AS point_id, file_name, features FROM ({_po
 
 QUARANTINE_SUMMARY_SQL = f"""
 SELECT table_name, file_name, reason, count(*)::BIGINT AS n_lines, min(line_no)::INTEGER AS first_line_no
-FROM (SELECT 'review_lines' AS table_name, file_name, reason, line_no FROM ({REVIEW_OUTCOMES_SQL}) WHERE reason IS NOT NULL
+FROM (SELECT 'review_lines' AS table_name, file_name, reason, line_no FROM ({REVIEW_CLASSIFICATION_SQL}) WHERE reason IS NOT NULL
       UNION ALL
       SELECT 'labeled_point_lines', file_name, reason, line_no FROM ({_labeled_outcomes_sql()}) WHERE reason IS NOT NULL
       UNION ALL
