@@ -1,8 +1,13 @@
 """Vector expressions over ``array<double>`` columns.
 
-Distances to a handful of known centers are unrolled into plain arithmetic on array elements,
-which whole-stage code generation compiles; the higher-order array functions are interpreted
-and are kept for the cases where neither side is known on the driver.
+Two forms of distances to centers known on the driver:
+
+* :func:`squared_distance_to` unrolls the arithmetic on array elements, which whole-stage code
+  generation compiles. The center values become constants of the generated code, so it suits a
+  query run once (scoring a clustering).
+* :func:`nearest_center` keeps all centers in one array constant and loops over it with
+  higher-order functions. The generated code does not depend on the center values, so an
+  iterative job (Lloyd rounds) compiles it once and reuses it every round.
 """
 
 from __future__ import annotations
@@ -32,11 +37,10 @@ def squared_norm(features: Column, dims: int) -> Column:
 
 def nearest_center(features: Column, centers: Sequence[Sequence[float]]) -> Column:
     """``struct(dist, cluster)`` of the nearest center; ties go to the lowest center number."""
-    candidates = [F.struct(squared_distance_to(features, c).alias("dist"), F.lit(j).alias("cluster"))
-                  for j, c in enumerate(centers)]
-    if len(candidates) == 1:
-        return candidates[0]
-    return F.least(*candidates)
+    table = F.lit([[float(x) for x in c] for c in centers])
+    dists = F.transform(table, lambda c: F.aggregate(F.zip_with(features, c, lambda x, y: (x - y) * (x - y)),
+                                                     F.lit(0.0), lambda acc, e: acc + e))
+    return F.array_min(F.transform(dists, lambda d, j: F.struct(d.alias("dist"), j.alias("cluster"))))
 
 
 def squared_distance(a: Column, b: Column) -> Column:

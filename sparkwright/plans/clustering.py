@@ -104,26 +104,47 @@ def _report(clustering: DataFrame, summary: sil.ClusterSummary, sampled: DataFra
         F.when(defined & (F.col("n_sampled_s") == F.col("n_sampled")), F.col("sample_mean")).alias("sample_silhouette"))
 
 
+REPORT_SCHEMA = T.StructType([
+    T.StructField("n_points", T.LongType()), T.StructField("n_sampled", T.LongType()),
+    T.StructField("approx_silhouette", T.DoubleType()), T.StructField("sample_silhouette", T.DoubleType()),
+])
+
+
+def _one_row(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialize a one-row result while the inputs are still persisted."""
+    return spark.createDataFrame([tuple(df.collect()[0])], REPORT_SCHEMA)
+
+
 def silhouette_report(spark: SparkSession, tables_dir: str, k: int = 6, t: int = 20, seed: int = 42,
                       partitions: int = 8) -> DataFrame:
-    """The clustering evaluation job: both sample-based scores sharing one reproducible sample."""
-    clustering = smp.check_labels(_clustering(spark, tables_dir, partitions), k)
-    return _report(clustering, sil.summarize(clustering, k, t, seed))
+    """The clustering evaluation job: both sample-based scores sharing one reproducible sample.
+
+    The parsed points are persisted for the three passes (sizes, sample moments, scores) and
+    released once the one-row result is computed.
+    """
+    clustering = smp.check_labels(_clustering(spark, tables_dir, partitions), k).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _one_row(spark, _report(clustering, sil.summarize(clustering, k, t, seed)))
+    finally:
+        clustering.unpersist()
 
 
 def silhouette_report_random_sample(spark: SparkSession, tables_dir: str, k: int = 6, t: int = 20,
                                     partitions: int = 8) -> DataFrame:
     """The evaluation job with Spark's unseeded per-cluster Bernoulli sampler instead of the hash.
 
-    The sampler picks its seed once, when the plan is built, so the moments pass and the scoring
-    pass see the same sample.
+    The sampler picks its seed once, when the plan is built, and the points are persisted, so
+    the moments pass and the scoring pass see the same sample.
     """
-    clustering = smp.check_labels(_clustering(spark, tables_dir, partitions), k)
-    sizes, dims = sil.cluster_dimensions(clustering, k)
-    fractions = tuple(0.0 if t <= 0 else (1.0 if n == 0 else min(t / n, 1.0)) for n in sizes)
-    sample = smp.random_stratified_sample(clustering, fractions)
-    summary = sil.ClusterSummary(k, dims, t, 0, sizes, fractions, sil.cluster_moments(sample, dims) if dims else {})
-    return _report(clustering, summary, sampled=sample)
+    clustering = smp.check_labels(_clustering(spark, tables_dir, partitions), k).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes, dims = sil.cluster_dimensions(clustering, k)
+        fractions = tuple(0.0 if t <= 0 else (1.0 if n == 0 else min(t / n, 1.0)) for n in sizes)
+        sample = smp.random_stratified_sample(clustering, fractions)
+        summary = sil.ClusterSummary(k, dims, t, 0, sizes, fractions, sil.cluster_moments(sample, dims) if dims else {})
+        return _one_row(spark, _report(clustering, summary, sampled=sample))
+    finally:
+        clustering.unpersist()
 
 
 def cluster_centroids(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.functions.numbers import is_decimal, is_integer, to_double
-from sparkwright.functions.text import split_dropping_trailing, strip_cr
+from sparkwright.functions.text import strip_cr
 from sparkwright.sources.lines import read_lines
 
 REASON_UNPARSABLE = "unparsable"
@@ -14,10 +13,13 @@ REASON_BAD_DIMS = "bad_dims"
 REASON_BAD_LABEL = "bad_label"
 
 
-def _numeric_array(tokens: F.Column) -> tuple[F.Column, F.Column]:
-    """(all tokens are decimal numbers and there is at least one, tokens as doubles)."""
-    valid = (F.size(tokens) >= 1) & F.forall(tokens, lambda t: is_decimal(t))
-    return valid, F.transform(tokens, lambda t: to_double(t))
+# One decimal number (plain or exponent notation), as a fragment of a whole-line pattern.
+_NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
+# Space-separated: one or more numbers (control characters allowed around each, as a plain-text
+# number parser strips them), each followed by a space, then the tag, which may be anything.
+_POINT_LINE = rf"^([\x00-\x1f]*{_NUMBER}[\x00-\x1f]* )+[^ ]*\z"
+# Comma-separated: one or more numbers (blanks allowed around each) with a comma, then an integer.
+_LABELED_LINE = rf"^([\x00-\x20]*{_NUMBER}[\x00-\x20]*,)+[+-]?\d+\z"
 
 
 def classify_points(lines: DataFrame, drop_last: bool = True) -> DataFrame:
@@ -26,12 +28,19 @@ def classify_points(lines: DataFrame, drop_last: bool = True) -> DataFrame:
     Tokens are split at every single space with trailing empty tokens dropped, so a trailing
     space changes nothing. The last token is a tag and is dropped unread when ``drop_last``; the
     remaining tokens must all be decimal numbers (plain or exponent notation).
+
+    Validity is one regular expression over the whole line and the coordinates one split and one
+    array cast, all compiled by whole-stage code generation.
     """
-    tokens = split_dropping_trailing(strip_cr(F.col("line")), " ")
-    coords = F.slice(tokens, 1, F.greatest(F.size(tokens) - 1, F.lit(0))) if drop_last else tokens
-    staged = lines.withColumn("_coords", coords)
-    valid, values = _numeric_array(F.col("_coords"))
-    return staged.select("*", F.when(valid, values).alias("features")).drop("_coords")
+    text = F.rtrim(strip_cr(F.col("line")))
+    staged = lines.withColumn("_t", text)
+    if drop_last:
+        valid = F.coalesce(F.col("_t").rlike(_POINT_LINE), F.lit(False))
+    else:
+        valid = F.coalesce(F.concat(F.col("_t"), F.lit(" x")).rlike(_POINT_LINE), F.lit(False))
+    tokens = F.split(F.regexp_replace(F.col("_t"), r"[\x00-\x1f]", ""), " ", -1)
+    coords = F.slice(tokens, 1, F.size(tokens) - 1) if drop_last else tokens
+    return staged.select("*", F.when(valid, coords.cast("array<double>")).alias("features")).drop("_t")
 
 
 def parse_points(lines: DataFrame, drop_last: bool = True) -> DataFrame:
@@ -52,16 +61,14 @@ def classify_labeled_points(lines: DataFrame) -> DataFrame:
     least two fields, every field but the last a decimal number, and the last an optionally
     signed integer: headers, empty lines and lines missing their label are not points.
     """
-    fields = split_dropping_trailing(strip_cr(F.col("line")), ",")
-    staged = lines.withColumn("_fields", fields)
-    n = F.size("_fields")
-    coords = F.slice("_fields", 1, F.greatest(n - 1, F.lit(1)))
-    label = F.try_element_at("_fields", F.lit(-1))
-    valid_coords, values = _numeric_array(coords)
-    cluster = label.try_cast("int")
-    valid = (n >= 2) & valid_coords & is_integer(label) & cluster.isNotNull()
-    return staged.select("*", F.when(valid, values).alias("features"),
-                         F.when(valid, cluster).alias("cluster")).drop("_fields")
+    text = F.regexp_replace(strip_cr(F.col("line")), r",+\z", "")
+    staged = lines.withColumn("_t", text)
+    fields = F.split(F.regexp_replace(F.col("_t"), r"[\x00-\x20]", ""), ",", -1)
+    cluster = F.try_element_at(fields, F.lit(-1)).try_cast("int")
+    valid = F.coalesce(F.col("_t").rlike(_LABELED_LINE), F.lit(False)) & cluster.isNotNull()
+    features = F.slice(fields, 1, F.size(fields) - 1).cast("array<double>")
+    return staged.select("*", F.when(valid, features).alias("features"),
+                         F.when(valid, cluster).alias("cluster")).drop("_t")
 
 
 def parse_labeled_points(lines: DataFrame) -> DataFrame:
