@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -37,12 +37,31 @@ def squared_norm(features: Column, dims: int) -> Column:
 
 def nearest_center(features: Column, centers: Sequence[Sequence[float]]) -> Column:
     """``struct(dist, cluster)`` of the nearest center; ties go to the lowest center number."""
-    table = F.lit([[float(x) for x in c] for c in centers])
-    dists = F.transform(table, lambda c: F.aggregate(F.zip_with(features, c, lambda x, y: (x - y) * (x - y)),
-                                                     F.lit(0.0), lambda acc, e: acc + e))
+    return nearest_in(features, F.lit([[float(x) for x in c] for c in centers]))
+
+
+def distances_to(features: Column, centers: Column) -> Column:
+    """Array of squared distances from ``features`` to each center of an array column."""
+    return F.transform(centers, lambda c: F.aggregate(F.zip_with(features, c, lambda x, y: (x - y) * (x - y)),
+                                                      F.lit(0.0), lambda acc, e: acc + e))
+
+
+def nearest_in(features: Column, centers: Column) -> Column:
+    """``struct(dist, cluster)`` of the nearest center of an ``array<array<double>>`` column."""
+    dists = distances_to(features, centers)
     return F.array_min(F.transform(dists, lambda d, j: F.struct(d.alias("dist"), j.alias("cluster"))))
 
 
+def per_model(df: DataFrame, n_models: int, keep: Sequence[str]) -> DataFrame:
+    """``df`` with one row per (row, model index ``m``) for ``m`` in ``[0, n_models)``."""
+    return df.select(*keep, F.explode(F.sequence(F.lit(0), F.lit(n_models - 1))).alias("m"))
+
+
+def model_table(models: Sequence[Sequence[Sequence[float]]]) -> Column:
+    """One array constant holding the centers of every model."""
+    return F.lit([[[float(x) for x in c] for c in centers] for centers in models])
+
+
 def squared_distance(a: Column, b: Column) -> Column:
     """Squared Euclidean distance of two array columns; arrays of unequal length are an error."""
     dist = F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, e: s + e)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkwright.functions.vectors import nearest_center, require_dims, squared_distance_to
+from sparkwright.functions.vectors import (model_table, nearest_center, nearest_in, per_model, require_dims,
+                                           squared_distance_to)
 from sparkwright.operators.silhouette import cluster_dimensions, cluster_moments
 
 Centers = list[list[float]]
@@ -111,20 +112,25 @@ def kmeans_fit(points: DataFrame, k: int, max_iter: int = 20, init: Centers | No
             data.unpersist()
 
 
+def mllib_centers(points: DataFrame, k: int, max_iter: int = 20, seed: int = 42) -> Centers:
+    """Centers from MLlib k-means with its default k-means|| seeding (possibly fewer than ``k``)."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    vectors = points.select(array_to_vector("features").alias("v"))
+    model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="v").fit(vectors)
+    return [list(map(float, c)) for c in model.clusterCenters()]
+
+
 def kmeans_fit_default_init(points: DataFrame, k: int, max_iter: int = 20, seed: int = 42) -> DataFrame:
     """``(cluster, center, size, sse)`` from MLlib k-means with its default k-means|| seeding.
 
     MLlib may return fewer than ``k`` centers. Centers that end up with no nearest point are
     dropped and the rest renumbered in order, which leaves every point's assignment unchanged.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
     data, owned = _cached(points)
     try:
-        vectors = data.select(array_to_vector("features").alias("v"))
-        model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="v").fit(vectors)
-        centers = [list(map(float, c)) for c in model.clusterCenters()]
+        centers = mllib_centers(data, k, max_iter, seed)
         stats = _round_stats(data, centers)
         kept = [j for j in range(len(centers)) if j in stats]
         renumbered = [centers[j] for j in kept]
@@ -178,3 +184,62 @@ def misassigned_points(clustering: DataFrame, centers: dict) -> DataFrame:
     return (scored.where(F.col("own_dist") > F.col("n.dist"))
             .select("point_id", "cluster", F.col("n.cluster").alias("nearest_cluster"), "own_dist",
                     F.col("n.dist").alias("nearest_dist")))
+
+
+# ---- many models at once --------------------------------------------------------------------
+#
+# A sweep over cluster counts fits several independent models on the same points. Each pass
+# below serves all of them: every point is labelled under every model in one expression, the
+# rows are exploded per model and aggregated by (model, cluster). The pass count of a sweep is
+# then that of its slowest model instead of the sum over models, and every pass is one scan.
+
+def _round_stats_many(points: DataFrame, models: list[Centers]) -> list[dict]:
+    """For each model, per nearest center: count, summed distance and per-coordinate sums."""
+    dims = len(models[0][0])
+    rows = per_model(points, len(models), ["features"])
+    near = nearest_in(F.col("features"), F.element_at(model_table(models), F.col("m") + 1))
+    flat = rows.select("features", "m", near.alias("n")).select(
+        "features", "m", F.col("n.cluster").alias("cluster"), F.col("n.dist").alias("dist"))
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum("dist").alias("sse")]
+    aggs += [F.sum(F.col("features").getItem(i)).alias(f"s{i}") for i in range(dims)]
+    out: list[dict] = [{} for _ in models]
+    for r in flat.groupBy("m", "cluster").agg(*aggs).collect():
+        out[r["m"]][r["cluster"]] = r
+    return out
+
+
+def lloyd_many(points: DataFrame, starts: list[Centers], max_iter: int) -> list[tuple[Centers, dict]]:
+    """Lloyd's rounds for several models at once; returns (final centers, final statistics) each.
+
+    A model leaves the active set after a round that moves none of its centers (its last
+    statistics then describe its final centers); models still moving after ``max_iter`` rounds
+    get one more joint pass for their final statistics.
+    """
+    centers = [[list(c) for c in s] for s in starts]
+    final: list[dict | None] = [None] * len(starts)
+    active = list(range(len(starts)))
+    for _ in range(max_iter):
+        if not active:
+            break
+        stats = _round_stats_many(points, [centers[i] for i in active])
+        still = []
+        for pos, i in enumerate(active):
+            st = stats[pos]
+            moved = [[st[j][f"s{x}"] / st[j]["n"] for x in range(len(c))] if j in st else c
+                     for j, c in enumerate(centers[i])]
+            if moved == centers[i]:
+                final[i] = st
+            else:
+                still.append(i)
+            centers[i] = moved
+        active = still
+    if active:
+        stats = _round_stats_many(points, [centers[i] for i in active])
+        for pos, i in enumerate(active):
+            final[i] = stats[pos]
+    return [(centers[i], final[i]) for i in range(len(starts))]
+
+
+def final_stats_many(points: DataFrame, models: list[Centers]) -> list[dict]:
+    """Sizes and summed distances of the nearest-center labelling of each model, one pass."""
+    return _round_stats_many(points, models)

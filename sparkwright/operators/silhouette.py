@@ -230,3 +230,64 @@ def cluster_distance_sums(clustering: DataFrame, k: int, t: int, seed: int = 42)
                      for j in range(k)])
     return (checked.select("point_id", "cluster", F.explode(sums).alias("e"))
             .select("point_id", "cluster", "e.target_cluster", "e.dist_sum"))
+
+
+def approx_silhouette_many(points: DataFrame, models: list, sizes: list, ts: list, seed: int = 42) -> list:
+    """Approximate silhouette of the nearest-center labelling of each of several models.
+
+    ``models[m]`` is a list of centers, ``sizes[m]`` the point count of each of its clusters and
+    ``ts[m]`` its expected sample size per cluster. Two passes serve all models: the moments of
+    each model's hash sample, then the scores. Returns one value per model (None when undefined).
+    """
+    from sparkwright.functions.hashing import md5_uniform
+    from sparkwright.functions.vectors import distances_to, model_table, nearest_in, per_model
+
+    dims, n_models = len(models[0][0]), len(models)
+    fractions = [[0.0 if t <= 0 else (1.0 if n == 0 else min(t / n, 1.0)) for n in sz] for t, sz in zip(ts, sizes)]
+    centers_of = F.element_at(model_table(models), F.col("m") + 1)
+
+    rows = per_model(points.select("features", md5_uniform(seed, F.col("point_id")).alias("u")), n_models,
+                     ["features", "u"])
+    labelled = rows.select("features", "u", "m", nearest_in(F.col("features"), centers_of).getField("cluster")
+                           .alias("cluster"))
+    fraction = F.element_at(F.element_at(F.lit(fractions), F.col("m") + 1), F.col("cluster") + 1)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i in range(dims):
+        x = F.col("features").getItem(i)
+        aggs += [F.avg(x).alias(f"m{i}"), F.var_pop(x).alias(f"v{i}")]
+    drawn: list[dict] = [{} for _ in models]
+    for r in labelled.where(F.col("u") < fraction).groupBy("m", "cluster").agg(*aggs).collect():
+        n = r["n"]
+        drawn[r["m"]][r["cluster"]] = Moments(n, tuple(float(r[f"m{i}"]) for i in range(dims)),
+                                              float(n * sum(r[f"v{i}"] for i in range(dims))))
+
+    # d_j(p) = w_j * ||p - mu_j||^2 + c_j with w_j = m_j / divisor_j and c_j = SSE_j / divisor_j.
+    means, weights, offsets = [], [], []
+    for m, centers in enumerate(models):
+        mu, w, c = [], [], []
+        for j in range(len(centers)):
+            mo, div = drawn[m].get(j), float(min(ts[m], sizes[m][j]))
+            ok = mo is not None and mo.count > 0 and div > 0
+            mu.append(list(mo.mean) if ok else [0.0] * dims)
+            w.append(mo.count / div if ok else 0.0)
+            c.append(mo.sse / div if ok else 0.0)
+        means.append(mu)
+        weights.append(w)
+        offsets.append(c)
+    staged = per_model(points, n_models, ["features"]).select(
+        "m", nearest_in(F.col("features"), centers_of).getField("cluster").alias("label"),
+        distances_to(F.col("features"), F.element_at(F.lit(means), F.col("m") + 1)).alias("q"),
+        F.element_at(F.lit(weights), F.col("m") + 1).alias("w"),
+        F.element_at(F.lit(offsets), F.col("m") + 1).alias("c"))
+    d = F.transform("q", lambda q, j: F.element_at("w", j + 1) * q + F.element_at("c", j + 1))
+    with_d = staged.select("m", "label", d.alias("d"))
+    a = F.element_at("d", F.col("label") + 1)
+    b = F.array_min(F.filter("d", lambda x, j: j != F.col("label")))
+    scored = with_d.select("m", F.try_divide(b - a, F.greatest(a, b)).alias("s"))
+    result: list = [None] * n_models
+    for r in scored.groupBy("m").agg(F.avg("s").alias("mean"), F.count(F.lit(1)).alias("n"),
+                                     F.count("s").alias("n_s")).collect():
+        m = r["m"]
+        defined = len(models[m]) > 1 and all(n > 0 for n in sizes[m])
+        result[m] = r["mean"] if defined and r["n_s"] == r["n"] else None
+    return result

@@ -199,29 +199,28 @@ SWEEP_SCHEMA = T.StructType([
 ])
 
 
-def _score_clustering(points: DataFrame, centers: km.Centers, k: int, t: int, seed: int) -> tuple:
-    """(silhouette, cost) of the nearest-center labeling of ``points``."""
-    labeled = km.assign_clusters(points, centers, keep=("point_id", "features"))
-    summary = sil.summarize(labeled, k, t, seed)
-    scores = sil.score_points(labeled, summary, keep=("dist",))
-    row = scores.agg(F.avg("s").alias("mean"), F.count(F.lit(1)).alias("n"), F.count("s").alias("n_s"),
-                     F.sum("dist").alias("cost")).collect()[0]
-    ok = summary.defined and row["n_s"] == row["n"] and len(centers) == k
-    return (row["mean"] if ok else None), row["cost"]
-
-
 def sweep(points: DataFrame, k_start: int, h: int, max_iter: int, sample_size: int, seed: int,
           default_init: bool) -> list[tuple]:
-    """Rows ``(k, k_found, t, silhouette, cost)`` for k in ``[k_start, k_start + h)``."""
-    rows = []
-    for k in range(k_start, k_start + h):
-        t = sample_size // k
-        model = (km.kmeans_fit_default_init(points, k, max_iter, seed) if default_init
-                 else km.kmeans_fit(points, k, max_iter))
-        centers = km.model_centers(model)
-        silhouette, cost = _score_clustering(points, centers, k, t, seed)
-        rows.append((k, len(centers), t, silhouette, float(cost) if cost is not None else None))
-    return rows
+    """Rows ``(k, k_found, t, silhouette, cost)`` for k in ``[k_start, k_start + h)``.
+
+    With the reproducible start all models are fitted together, one pass per Lloyd round for all
+    of them; MLlib fits run one per k. The final labelling, the sample moments and the scores of
+    all models then take one pass each.
+    """
+    ks = list(range(k_start, k_start + h))
+    if default_init:
+        models = [km.mllib_centers(points, k, max_iter, seed) for k in ks]
+        stats = km.final_stats_many(points, models)
+    else:
+        firsts = km.first_points(points, max(ks))
+        fitted = km.lloyd_many(points, [firsts[:k] for k in ks], max_iter)
+        models, stats = [c for c, _ in fitted], [st for _, st in fitted]
+    sizes = [[int(st[j]["n"]) if j in st else 0 for j in range(len(c))] for c, st in zip(models, stats)]
+    costs = [float(sum(r["sse"] for r in st.values())) for st in stats]
+    ts = [sample_size // k for k in ks]
+    scores = sil.approx_silhouette_many(points, models, sizes, ts, seed)
+    return [(k, len(c), t, s if len(c) == k else None, cost)
+            for k, c, t, s, cost in zip(ks, models, ts, scores, costs)]
 
 
 def kmeans_sweep(spark: SparkSession, tables_dir: str, k_start: int = 2, h: int = 9, max_iter: int = 20,

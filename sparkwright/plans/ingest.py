@@ -144,6 +144,40 @@ def quarantine_summary(spark: SparkSession, tables_dir: str, k: int = 6, labeled
         F.count(F.lit(1)).alias("n_lines"), F.min("line_no").alias("first_line_no"))
 
 
+
+def late_reviews(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Per landing day: reviews with a review time, and those that arrived more than ``days`` days
+    after it. Late rows move user means after the fact, so their share sizes the reprocessing a
+    streaming top-products job must absorb.
+
+    Returns ``(landing_date, n_reviews, n_late, late_share)``; reviews without a review time or
+    an arrival time are not counted.
+    """
+    lines = read_lines(spark, table_path(tables_dir, "review_lines"), extra_columns=("received_at",))
+    reviews = accepted_reviews(review_outcomes(lines)).where(
+        F.col("review_time").isNotNull() & F.col("received_at").isNotNull())
+    late = F.col("received_at") > F.col("review_time") + F.make_interval(days=F.lit(days))
+    per_day = reviews.groupBy(F.to_date("received_at").alias("landing_date")).agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count_if(late).cast("long").alias("n_late"))
+    return per_day.select("landing_date", "n_reviews", "n_late",
+                          (F.col("n_late") / F.col("n_reviews")).alias("late_share"))
+
+
+def review_redelivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed review file: lines, and lines repeating word for word a line that arrived
+    earlier (a lower line id) anywhere in the table, a sign of re-delivered data.
+
+    The first arrival of each distinct text is found by one aggregation on the text; every line
+    is then compared with it through a join on the text, whose hot keys (empty lines, headers)
+    adaptive execution splits. Returns ``(file_name, n_lines, n_repeats)``.
+    """
+    lines = read_lines(spark, table_path(tables_dir, "review_lines"))
+    first = lines.groupBy("line").agg(F.min("line_id").alias("first_id"))
+    flagged = lines.join(first, "line").select("file_name", (F.col("line_id") > F.col("first_id")).alias("repeat"))
+    return flagged.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"),
+                                            F.count_if("repeat").cast("long").alias("n_repeats"))
+
+
 # Reference SQL (DuckDB dialect) over the landing views: the same classification of every line
 # into an accepted row or a quarantine reason, written with string_split and regular expressions.
 _TRIM = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
@@ -209,3 +243,17 @@ FROM (SELECT 'review_lines' AS table_name, file_name, reason, line_no FROM ({REV
       SELECT 'point_lines', file_name, reason, line_no FROM ({_point_outcomes_sql()}) WHERE reason IS NOT NULL)
 GROUP BY table_name, file_name, reason
 """
+
+LATE_REVIEWS_SQL = f"""
+SELECT received_at::DATE AS landing_date, count(*)::BIGINT AS n_reviews,
+       count(*) FILTER (WHERE received_at > review_time + INTERVAL 30 DAY)::BIGINT AS n_late,
+       (count(*) FILTER (WHERE received_at > review_time + INTERVAL 30 DAY))::DOUBLE / count(*) AS late_share
+FROM ({INGEST_REVIEWS_SQL}) WHERE review_time IS NOT NULL AND received_at IS NOT NULL
+GROUP BY 1
+"""
+
+REVIEW_REDELIVERY_SQL = """
+SELECT file_name, count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE arrival > 1)::BIGINT AS n_repeats
+FROM (SELECT file_name, row_number() OVER (PARTITION BY line ORDER BY line_id) AS arrival FROM review_lines)
+GROUP BY file_name
+"""

@@ -76,3 +76,21 @@ def test_sweep_peaks_at_three(spark):
     rows = sweep(blobs(spark), 2, 3, 10, 100, 42, default_init=False)
     best = max((r for r in rows if r[3] is not None), key=lambda r: r[3])
     assert best[0] == 3
+
+
+def test_joint_sweep_equals_one_model_at_a_time(spark):
+    from sparkwright.operators import silhouette as sil
+    from sparkwright.plans.clustering import sweep
+
+    rng = random.Random(11)
+    pts = spark.createDataFrame([(i, [rng.gauss((i % 5) * 4, 1.0), rng.gauss((i % 2) * 3, 1.0)]) for i in range(150)],
+                                SCHEMA).cache()
+    rows = {r[0]: r for r in sweep(pts, 2, 4, 10, 60, 42, default_init=False)}
+    for k in range(2, 6):
+        model = km.kmeans_fit(pts, k, 10)
+        centers = km.model_centers(model)
+        labeled = km.assign_clusters(pts, centers, keep=("point_id", "features"))
+        expected = sil.approx_silhouette(labeled, k, 60 // k, 42).collect()[0]["silhouette"]
+        assert rows[k][2] == 60 // k
+        assert rows[k][3] == pytest.approx(expected, abs=1e-9)
+        assert rows[k][4] == pytest.approx(sum(r["sse"] for r in model.collect()), rel=1e-9)
