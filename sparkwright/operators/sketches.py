@@ -27,7 +27,7 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def approx_vocabulary_size(docs: DataFrame, relative_error: float = 0.005, text: str = "text") -> DataFrame:
+def approx_vocabulary_size(docs: DataFrame, relative_error: float = 0.01, text: str = "text") -> DataFrame:
     """``(n_words_estimate, n_documents)`` in one pass over the documents.
 
     ``posexplode_outer`` keeps documents without tokens as one NULL row, so the exact document

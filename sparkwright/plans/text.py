@@ -111,7 +111,7 @@ def word_count_report(spark: SparkSession, tables_dir: str, partitions: int = 8)
         checked.cast("long").alias("n_words"), "avg_len", "avg_len_exact")
 
 
-def approx_vocabulary_size(spark: SparkSession, tables_dir: str, relative_error: float = 0.005) -> DataFrame:
+def approx_vocabulary_size(spark: SparkSession, tables_dir: str, relative_error: float = 0.01) -> DataFrame:
     """``(n_words_estimate, n_documents)`` with a HyperLogLog++ sketch."""
     return sketches.approx_vocabulary_size(_docs(spark, tables_dir), relative_error)
 
