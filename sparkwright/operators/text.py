@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions.hashing import hash_bucket
 from sparkwright.functions.text import utf16_length, word_tokens
+from sparkwright.sources.lines import spread
 
 
 def tokenize(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -47,9 +48,9 @@ def word_count_salted(tokens: DataFrame, buckets: int = 8, seed: int = 42) -> Da
 
 
 def word_count_by_partition(docs: DataFrame, partitions: int = 8, text: str = "text") -> DataFrame:
-    """Word counts in two rounds: per (input partition, word) over ``partitions``, then per word."""
-    spread = docs.repartition(partitions)
-    tokens = tokenize(spread, text, keep=()).withColumn("part", F.spark_partition_id())
+    """Word counts in two rounds: per (input partition, word) over at least ``partitions``
+    partitions, then per word."""
+    tokens = tokenize(spread(docs, partitions), text, keep=()).withColumn("part", F.spark_partition_id())
     first = tokens.groupBy("part", "word").agg(F.count(F.lit(1)).alias("partial"))
     return first.groupBy("word").agg(F.sum("partial").cast("long").alias("count"))
 

@@ -15,18 +15,30 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (word counts, user and pair aggregates) grows with the vocabulary and the
+    # number of users; RocksDB keeps it off the executor heap and checkpoints it incrementally.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, app_name: str = "sparkwright",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Return a session with ``RECOMMENDED_CONF`` applied (cluster settings win when given)."""
+    """Return a session with ``RECOMMENDED_CONF`` applied where the cluster has not set a value.
+
+    Settings submitted with the application (spark-defaults, ``--conf``) win over the
+    recommendations; ``extra`` wins over both.
+    """
+    from pyspark import SparkConf
+
+    submitted = SparkConf()
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
-        builder = builder.config(key, value)
+        if not submitted.contains(key):
+            builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():

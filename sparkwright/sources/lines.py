@@ -39,14 +39,20 @@ def read_lines(spark: SparkSession, path: str, partitions: int | None = None,
                extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Read a landing table, keeping only the frame columns (pruned at the Parquet scan).
 
-    ``partitions`` spreads the lines round-robin over that many tasks. It is worth it only when a
-    few large files would otherwise be scanned by a few tasks; on many files it is a needless
-    shuffle, so it is off by default.
+    ``partitions`` asks for at least that many tasks; see :func:`spread`. Off by default: on many
+    files the scan is already parallel and spreading would be a needless shuffle.
     """
     df = spark.read.parquet(path).select(*LINE_COLUMNS, *extra_columns)
     return spread(df, partitions)
 
 
 def spread(df: DataFrame, partitions: int | None) -> DataFrame:
-    """Round-robin ``df`` over ``partitions`` tasks when asked; otherwise leave it as scanned."""
-    return df.repartition(partitions) if partitions else df
+    """Spread ``df`` round-robin over ``partitions`` tasks when it has fewer, else leave it as is.
+
+    A job that asks for K partitions gets at least K: a small input held in a few files is spread
+    over K tasks, while a large scan that already has more splits than K keeps its parallelism
+    instead of being funnelled into K tasks.
+    """
+    if not partitions or df.rdd.getNumPartitions() >= partitions:
+        return df
+    return df.repartition(partitions)
