@@ -31,10 +31,6 @@ def squared_distance_to(features: Column, center: Sequence[float]) -> Column:
     return reduce(add, terms)
 
 
-def squared_norm(features: Column, dims: int) -> Column:
-    return squared_distance_to(features, [0.0] * dims)
-
-
 def nearest_center(features: Column, centers: Sequence[Sequence[float]]) -> Column:
     """``struct(dist, cluster)`` of the nearest center; ties go to the lowest center number."""
     return nearest_in(features, F.lit([[float(x) for x in c] for c in centers]))
@@ -62,12 +58,6 @@ def model_table(models: Sequence[Sequence[Sequence[float]]]) -> Column:
     return F.lit([[[float(x) for x in c] for c in centers] for centers in models])
 
 
-def squared_distance(a: Column, b: Column) -> Column:
-    """Squared Euclidean distance of two array columns; arrays of unequal length are an error."""
-    dist = F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, e: s + e)
-    return F.when(F.size(a) != F.size(b), F.raise_error(F.lit("vectors of unequal length"))).otherwise(dist)
-
-
 def require_dims(features: Column, dims: int) -> Column:
     """``features`` unchanged, or a job failure when a point does not have ``dims`` coordinates."""
     return (F.when(F.size(features) != F.lit(dims),

@@ -26,7 +26,8 @@ def _clustering(spark: SparkSession, tables_dir: str, partitions: int | None = N
     return parse_labeled_points(read_lines(spark, table_path(tables_dir, LABELED_TABLE), partitions))
 
 
-def _points(spark: SparkSession, tables_dir: str, partitions: int | None = None, dims: int = POINT_DIMS) -> DataFrame:
+def read_full_points(spark: SparkSession, tables_dir: str, partitions: int | None = None,
+                     dims: int = POINT_DIMS) -> DataFrame:
     """Points with exactly ``dims`` coordinates, ``(point_id, features)``."""
     classified = classify_points(read_lines(spark, table_path(tables_dir, POINTS_TABLE), partitions))
     return (classified.where(F.size("features") == dims)
@@ -174,21 +175,21 @@ def count_points(spark: SparkSession, tables_dir: str, dims: int = POINT_DIMS) -
 
 def assign_clusters(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Nearest of the ``k`` lowest-id points, numbered in id order, for every point."""
-    points = _points(spark, tables_dir)
+    points = read_full_points(spark, tables_dir)
     return km.assign_clusters(points, km.first_points(points, k))
 
 
 def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 10, max_iter: int = 20) -> DataFrame:
-    return km.kmeans_fit(_points(spark, tables_dir), k, max_iter)
+    return km.kmeans_fit(read_full_points(spark, tables_dir), k, max_iter)
 
 
 def kmeans_fit_default_init(spark: SparkSession, tables_dir: str, k: int = 10, max_iter: int = 20,
                             seed: int = 42) -> DataFrame:
-    return km.kmeans_fit_default_init(_points(spark, tables_dir), k, max_iter, seed)
+    return km.kmeans_fit_default_init(read_full_points(spark, tables_dir), k, max_iter, seed)
 
 
 def kmeans_cost(spark: SparkSession, tables_dir: str, k: int = 10, max_iter: int = 20) -> DataFrame:
-    points = _points(spark, tables_dir)
+    points = read_full_points(spark, tables_dir)
     return km.kmeans_cost(points, km.model_centers(km.kmeans_fit(points, k, max_iter)))
 
 
@@ -226,7 +227,7 @@ def sweep(points: DataFrame, k_start: int, h: int, max_iter: int, sample_size: i
 def kmeans_sweep(spark: SparkSession, tables_dir: str, k_start: int = 2, h: int = 9, max_iter: int = 20,
                  sample_size: int = 1000, seed: int = 42) -> DataFrame:
     """``(k, t, silhouette, cost)`` of reproducible k-means for each k of the range."""
-    points = _points(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    points = read_full_points(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = sweep(points, k_start, h, max_iter, sample_size, seed, default_init=False)
     finally:
@@ -238,7 +239,7 @@ def kmeans_sweep_report(spark: SparkSession, tables_dir: str, k_start: int = 2,
                         sample_size: int = 1000, partitions: int = 8, seed: int = 42) -> DataFrame:
     """The cluster-count search job: points read once into ``partitions`` tasks and cached for
     every k; MLlib k-means with default seeding; approximate silhouette and cost per k."""
-    points = _points(spark, tables_dir, partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    points = read_full_points(spark, tables_dir, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = sweep(points, k_start, h, max_iter, sample_size, seed, default_init=True)
     finally:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution coalesces small shuffles, splits
@@ -58,7 +55,3 @@ def shared_dir(spark: SparkSession) -> str:
     spark.sparkContext.setCheckpointDir(path)
     return path
 
-
-def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
-    """A fresh sub-folder of the shared folder for one run of ``job``."""
-    return os.path.join(shared_dir(spark), job, run_id or uuid.uuid4().hex)

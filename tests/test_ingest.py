@@ -48,3 +48,23 @@ def test_snapshot_reader_ignores_uncommitted_versions(spark, tmp_path):
     sinks.write_snapshot(spark.range(3), table)
     (tmp_path / "t" / "snapshot=999999999999999-zzzz").mkdir()
     assert sinks.read_snapshot(spark, table).count() == 3
+
+
+def test_spread_only_widens(spark):
+    from sparkwright.sources.lines import spread
+
+    wide = spark.range(0, 100, 1, 16)
+    assert spread(wide, 8).rdd.getNumPartitions() == 16
+    assert spread(spark.range(0, 100, 1, 1), 8).rdd.getNumPartitions() == 8
+    assert spread(wide, None) is wide
+
+
+def test_late_reviews_counts(spark, tmp_path):
+    # Made-up review lines: arrival 40 days and 2 days after the review, and one without time.
+    rows = [(1, "f", 1, "2024-02-10 00:00:00", "p,u,4.0,1704067200"),
+            (2, "f", 2, "2024-02-10 00:00:00", "p,u,4.0,1707350400"),
+            (3, "f", 3, "2024-02-10 00:00:00", "p,u,4.0")]
+    df = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, received_at string, line string")
+    df.withColumn("received_at", F.to_timestamp("received_at")).write.parquet(str(tmp_path / "review_lines.parquet"))
+    r = ingest.late_reviews(spark, str(tmp_path)).collect()
+    assert [(x["n_reviews"], x["n_late"]) for x in r] == [(2, 1)]

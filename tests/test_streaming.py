@@ -81,3 +81,24 @@ def test_top_products_follow_changing_means(spark, tmp_path):
     expected = rops.top_products(rops.max_normalized_rating(rops.normalize_ratings(parse_reviews(lines))), 10)
     assert ratings.current_top(spark, out).collect() == expected.collect()
     assert ratings.current_top(spark, out).where(F.col("product_id") == "p1").count() == 1
+
+
+def test_streamed_points_and_set_aside_lines(spark, tmp_path):
+    from sparkwright.streaming import points
+
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # Made-up point lines: two good ones, one without its tag, one junk line.
+    rows = [(1, "p0", 1, "0 0 t"), (2, "p0", 2, "9 9 t"), (3, "p0", 3, "5 5"), (4, "p0", 4, "x y t")]
+    land(spark, landing, "part-0", rows, LINES)
+    points.start_assign_clusters(spark, f"{landing}/*", [[0.0, 0.0], [10.0, 10.0]], out, ckpt, dims=2).awaitTermination()
+    got = {r["point_id"]: (r["cluster"], r["dist"]) for r in points.assignments(spark, out).collect()}
+    assert got == {1: (0, 0.0), 2: (1, 2.0)}
+    reasons = {r["line_id"]: r["reason"] for r in points.set_aside(spark, out).collect()}
+    assert reasons == {3: "bad_dims", 4: "unparsable"}
+
+
+def test_ingested_files_are_recorded(spark, tmp_path):
+    landing, table, ckpt = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "ckpt")
+    land(spark, landing, "part-0", [(1, "r0", 1, None, "p,u,1.0"), (2, "r0", 2, None, "")], REVIEW_LINES)
+    ingest.ingest_new_files(spark, f"{landing}/*", table, ckpt)
+    assert {r["file_name"]: r["n_lines"] for r in ingest.ingested_files(spark, table).collect()} == {"r0": 2}
