@@ -47,11 +47,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage, keep streaming progress or write intermediate tables put them here.
-    The setting must come from the cluster; there is no machine-local fallback.
+    On a cluster the setting must be given (there is no machine-local fallback); a session in
+    local mode, whose one machine is the whole cluster, gets a fresh temporary folder if unset.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a folder all executors share")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder all executors share")
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="sparkwright-")
+        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
-
