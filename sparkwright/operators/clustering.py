@@ -1,23 +1,28 @@
 """k-means clustering, nearest-center assignment and the quality of a given clustering.
 
 Centers live on the driver: there are at most k of them, a bound set by the caller. Each Lloyd
-round is one aggregation over the (cached) points with the current centers folded into the
-distance expression as constants, so the plan of a round does not grow with the round number
-and no point ever leaves its task.
+round is one pass over the (cached) points: every task labels its points and sums them per
+nearest center in Arrow batches with numpy, emitting one row per center it saw, and a groupBy
+merges those k-row partials. The plan of a round does not grow with the round number, no point
+ever leaves its task, and the shuffle of a round carries at most tasks x k rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkwright.functions.vectors import (model_table, nearest_center, nearest_in, per_model, require_dims,
-                                           squared_distance_to)
+from sparkwright.functions.vectors import nearest_center, require_dims, squared_distance_to
 from sparkwright.operators.silhouette import cluster_dimensions, cluster_moments
+from sparkwright.sources.lines import spread
 
 Centers = list[list[float]]
 
@@ -49,12 +54,8 @@ def assign_clusters(points: DataFrame, centers: Sequence[Sequence[float]], keep:
 
 
 def _round_stats(points: DataFrame, centers: Centers) -> dict:
-    """Per nearest center: count, summed distance and per-coordinate sums, in one aggregation."""
-    dims = len(centers[0])
-    assigned = assign_clusters(points, centers, keep=("features",))
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("dist").alias("sse")]
-    aggs += [F.sum(F.col("features").getItem(i)).alias(f"s{i}") for i in range(dims)]
-    return {r["cluster"]: r for r in assigned.groupBy("cluster").agg(*aggs).collect()}
+    """Per nearest center: count ``n``, summed distance ``sse`` and per-coordinate sums ``s0..``."""
+    return _round_stats_many(points, [centers])[0]
 
 
 def lloyd(points: DataFrame, centers: Centers, max_iter: int) -> tuple[Centers, dict, bool]:
@@ -86,12 +87,23 @@ def _model_frame(points: DataFrame, centers: Centers, stats: dict) -> DataFrame:
     return points.sparkSession.createDataFrame(rows, MODEL_SCHEMA)
 
 
+def persist_for_rounds(points: DataFrame) -> DataFrame:
+    """``points`` persisted over at least as many partitions as the session has cores.
+
+    Iterative jobs scan the same points once per round, so a one-time round-robin exchange that
+    lets every core work on each round pays for itself when the input arrives in fewer splits
+    (one small file is one task). A large input that already has more splits is left as it is.
+    """
+    parallelism = points.sparkSession.sparkContext.defaultParallelism
+    return spread(points, parallelism).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _cached(points: DataFrame, dims: int | None = None) -> tuple[DataFrame, bool]:
     """Points persisted for repeated rounds, unless the caller already persisted them."""
     if points.storageLevel.useMemory or points.storageLevel.useDisk:
         return points, False
     features = require_dims(F.col("features"), dims) if dims else F.col("features")
-    return points.select("point_id", features.alias("features")).persist(StorageLevel.MEMORY_AND_DISK), True
+    return persist_for_rounds(points.select("point_id", features.alias("features"))), True
 
 
 def kmeans_fit(points: DataFrame, k: int, max_iter: int = 20, init: Centers | None = None) -> DataFrame:
@@ -193,17 +205,78 @@ def misassigned_points(clustering: DataFrame, centers: dict) -> DataFrame:
 # rows are exploded per model and aggregated by (model, cluster). The pass count of a sweep is
 # then that of its slowest model instead of the sum over models, and every pass is one scan.
 
+def _stats_schema(dims: int) -> T.StructType:
+    fields = [T.StructField("m", T.IntegerType()), T.StructField("cluster", T.IntegerType()),
+              T.StructField("n", T.LongType()), T.StructField("sse", T.DoubleType())]
+    return T.StructType(fields + [T.StructField(f"s{i}", T.DoubleType()) for i in range(dims)])
+
+
+def _partial_stats(models: list[Centers], dims: int):
+    """Arrow-batch function: per (model, nearest center) of one task, count, sse and sums.
+
+    Distances are summed per coordinate in order, the nearest center is the first of the
+    smallest distances (ties to the lowest number), and centers that no point of the task is
+    nearest to emit no row. Memory per batch is the batch itself plus batch rows x k distances.
+    """
+    arrays = [np.asarray(c, dtype=np.float64).reshape(len(c), dims) for c in models]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = [np.zeros(len(c), np.int64) for c in arrays]
+        sse = [np.zeros(len(c)) for c in arrays]
+        sums = [np.zeros((len(c), dims)) for c in arrays]
+        for batch in batches:
+            features = batch.column(0)
+            if len(features) == 0:
+                continue
+            if features.null_count:
+                raise ValueError("a point has no coordinates")
+            lengths = pc.list_value_length(features).to_numpy(zero_copy_only=False)
+            if (lengths != dims).any():
+                raise ValueError(f"expected {dims} coordinates, found {int(lengths[lengths != dims][0])}")
+            x = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+            rows = np.arange(len(x))
+            for m, centers in enumerate(arrays):
+                dist = np.empty((len(x), len(centers)))
+                for j, c in enumerate(centers):
+                    diff = x - c
+                    dist[:, j] = np.einsum("ij,ij->i", diff, diff)
+                nearest = dist.argmin(axis=1)
+                k = len(centers)
+                counts[m] += np.bincount(nearest, minlength=k)
+                sse[m] += np.bincount(nearest, weights=dist[rows, nearest], minlength=k)
+                for i in range(dims):
+                    sums[m][:, i] += np.bincount(nearest, weights=x[:, i], minlength=k)
+        ms, js = [], []
+        for m, n in enumerate(counts):
+            seen = np.nonzero(n)[0]
+            ms.append(np.full(len(seen), m, np.int32))
+            js.append(seen.astype(np.int32))
+        out = {"m": np.concatenate(ms), "cluster": np.concatenate(js),
+               "n": np.concatenate([n[j] for n, j in zip(counts, js)]),
+               "sse": np.concatenate([e[j] for e, j in zip(sse, js)])}
+        block = np.concatenate([s[j] for s, j in zip(sums, js)]).reshape(-1, dims)
+        for i in range(dims):
+            out[f"s{i}"] = block[:, i]
+        if len(out["m"]):
+            yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
+                [pa.field("m", pa.int32()), pa.field("cluster", pa.int32()), pa.field("n", pa.int64()),
+                 pa.field("sse", pa.float64())] + [pa.field(f"s{i}", pa.float64()) for i in range(dims)]))
+
+    return run
+
+
 def _round_stats_many(points: DataFrame, models: list[Centers]) -> list[dict]:
-    """For each model, per nearest center: count, summed distance and per-coordinate sums."""
+    """For each model, per nearest center: count ``n``, summed distance ``sse`` and sums ``s0..``.
+
+    One pass over the points for all models. Each task reduces its points to at most one row
+    per (model, center) before the exchange, so the merge is over tasks x total centers rows.
+    """
     dims = len(models[0][0])
-    rows = per_model(points, len(models), ["features"])
-    near = nearest_in(F.col("features"), F.element_at(model_table(models), F.col("m") + 1))
-    flat = rows.select("features", "m", near.alias("n")).select(
-        "features", "m", F.col("n.cluster").alias("cluster"), F.col("n.dist").alias("dist"))
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("dist").alias("sse")]
-    aggs += [F.sum(F.col("features").getItem(i)).alias(f"s{i}") for i in range(dims)]
+    partial = points.select("features").mapInArrow(_partial_stats(models, dims), _stats_schema(dims))
+    aggs = [F.sum("n").alias("n"), F.sum("sse").alias("sse")]
+    aggs += [F.sum(f"s{i}").alias(f"s{i}") for i in range(dims)]
     out: list[dict] = [{} for _ in models]
-    for r in flat.groupBy("m", "cluster").agg(*aggs).collect():
+    for r in partial.groupBy("m", "cluster").agg(*aggs).collect():
         out[r["m"]][r["cluster"]] = r
     return out
 

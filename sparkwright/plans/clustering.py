@@ -227,7 +227,7 @@ def sweep(points: DataFrame, k_start: int, h: int, max_iter: int, sample_size: i
 def kmeans_sweep(spark: SparkSession, tables_dir: str, k_start: int = 2, h: int = 9, max_iter: int = 20,
                  sample_size: int = 1000, seed: int = 42) -> DataFrame:
     """``(k, t, silhouette, cost)`` of reproducible k-means for each k of the range."""
-    points = read_full_points(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    points = km.persist_for_rounds(read_full_points(spark, tables_dir))
     try:
         rows = sweep(points, k_start, h, max_iter, sample_size, seed, default_init=False)
     finally:
@@ -239,7 +239,7 @@ def kmeans_sweep_report(spark: SparkSession, tables_dir: str, k_start: int = 2,
                         sample_size: int = 1000, partitions: int = 8, seed: int = 42) -> DataFrame:
     """The cluster-count search job: points read once into ``partitions`` tasks and cached for
     every k; MLlib k-means with default seeding; approximate silhouette and cost per k."""
-    points = read_full_points(spark, tables_dir, partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    points = km.persist_for_rounds(read_full_points(spark, tables_dir, partitions))
     try:
         rows = sweep(points, k_start, h, max_iter, sample_size, seed, default_init=True)
     finally:
