@@ -126,12 +126,33 @@ def kmeans_fit(points: DataFrame, k: int, max_iter: int = 20, init: Centers | No
 
 def mllib_centers(points: DataFrame, k: int, max_iter: int = 20, seed: int = 42) -> Centers:
     """Centers from MLlib k-means with its default k-means|| seeding (possibly fewer than ``k``)."""
+    return mllib_centers_many(points, [k], max_iter, seed)[0]
+
+
+def mllib_centers_many(points: DataFrame, ks: Sequence[int], max_iter: int = 20, seed: int = 42) -> list[Centers]:
+    """MLlib k-means centers for every k of ``ks``, fitted concurrently on one cached copy.
+
+    The points are converted to MLlib vectors and persisted once for all fits (a fit given a
+    persisted input does not cache its own copy). The fits are independent, so they are
+    submitted from a thread pool and their jobs share the cluster instead of queueing one fit
+    behind another. Each fit is seeded, so its centers do not depend on the interleaving.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    vectors = points.select(array_to_vector("features").alias("v"))
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="v").fit(vectors)
-    return [list(map(float, c)) for c in model.clusterCenters()]
+    vectors = points.select(array_to_vector("features").alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(k: int) -> Centers:
+        model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="v").fit(vectors)
+        return [list(map(float, c)) for c in model.clusterCenters()]
+
+    try:
+        with ThreadPoolExecutor(max_workers=len(ks)) as pool:
+            return list(pool.map(fit, ks))
+    finally:
+        vectors.unpersist()
 
 
 def kmeans_fit_default_init(points: DataFrame, k: int, max_iter: int = 20, seed: int = 42) -> DataFrame:

@@ -205,12 +205,12 @@ def sweep(points: DataFrame, k_start: int, h: int, max_iter: int, sample_size: i
     """Rows ``(k, k_found, t, silhouette, cost)`` for k in ``[k_start, k_start + h)``.
 
     With the reproducible start all models are fitted together, one pass per Lloyd round for all
-    of them; MLlib fits run one per k. The final labelling, the sample moments and the scores of
-    all models then take one pass each.
+    of them; MLlib fits run concurrently, one per k, on one cached copy of the points. The final
+    labelling, the sample moments and the scores of all models then take one pass each.
     """
     ks = list(range(k_start, k_start + h))
     if default_init:
-        models = [km.mllib_centers(points, k, max_iter, seed) for k in ks]
+        models = km.mllib_centers_many(points, ks, max_iter, seed)
         stats = km.final_stats_many(points, models)
     else:
         firsts = km.first_points(points, max(ks))
