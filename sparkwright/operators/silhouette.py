@@ -21,8 +21,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkwright.functions.vectors import require_dims, squared_distance_to
 from sparkwright.operators.sampling import check_labels, in_sample
@@ -240,7 +244,7 @@ def approx_silhouette_many(points: DataFrame, models: list, sizes: list, ts: lis
     each model's hash sample, then the scores. Returns one value per model (None when undefined).
     """
     from sparkwright.functions.hashing import md5_uniform
-    from sparkwright.functions.vectors import distances_to, model_table, nearest_in, per_model
+    from sparkwright.functions.vectors import model_table, nearest_in, per_model
 
     dims, n_models = len(models[0][0]), len(models)
     fractions = [[0.0 if t <= 0 else (1.0 if n == 0 else min(t / n, 1.0)) for n in sz] for t, sz in zip(ts, sizes)]
@@ -274,20 +278,65 @@ def approx_silhouette_many(points: DataFrame, models: list, sizes: list, ts: lis
         means.append(mu)
         weights.append(w)
         offsets.append(c)
-    staged = per_model(points, n_models, ["features"]).select(
-        "m", nearest_in(F.col("features"), centers_of).getField("cluster").alias("label"),
-        distances_to(F.col("features"), F.element_at(F.lit(means), F.col("m") + 1)).alias("q"),
-        F.element_at(F.lit(weights), F.col("m") + 1).alias("w"),
-        F.element_at(F.lit(offsets), F.col("m") + 1).alias("c"))
-    d = F.transform("q", lambda q, j: F.element_at("w", j + 1) * q + F.element_at("c", j + 1))
-    with_d = staged.select("m", "label", d.alias("d"))
-    a = F.element_at("d", F.col("label") + 1)
-    b = F.array_min(F.filter("d", lambda x, j: j != F.col("label")))
-    scored = with_d.select("m", F.try_divide(b - a, F.greatest(a, b)).alias("s"))
+    schema = T.StructType([T.StructField("m", T.IntegerType()), T.StructField("total", T.DoubleType()),
+                           T.StructField("n", T.LongType()), T.StructField("n_s", T.LongType())])
+    scored = points.select("features").mapInArrow(
+        _score_sums(models, means, weights, offsets, dims), schema)
     result: list = [None] * n_models
-    for r in scored.groupBy("m").agg(F.avg("s").alias("mean"), F.count(F.lit(1)).alias("n"),
-                                     F.count("s").alias("n_s")).collect():
+    for r in scored.groupBy("m").agg(F.sum("total").alias("total"), F.sum("n").alias("n"),
+                                     F.sum("n_s").alias("n_s")).collect():
         m = r["m"]
         defined = len(models[m]) > 1 and all(n > 0 for n in sizes[m])
-        result[m] = r["mean"] if defined and r["n_s"] == r["n"] else None
+        result[m] = r["total"] / r["n_s"] if defined and r["n_s"] == r["n"] and r["n"] else None
     return result
+
+
+def _score_sums(models: list, means: list, weights: list, offsets: list, dims: int):
+    """Arrow-batch function: per model, the sum of the silhouettes of one task's points.
+
+    Each point is labelled by its nearest center (ties to the lowest number) and scored with
+    ``d_j = w_j * ||p - mu_j||^2 + c_j``. A point whose score is undefined (no other cluster, or
+    ``max(a, b) = 0``) counts in ``n`` but not in ``n_s``. Emits one row per model.
+    """
+    centers = [np.asarray(c, dtype=np.float64).reshape(len(c), dims) for c in models]
+    mus = [np.asarray(mu, dtype=np.float64).reshape(len(mu), dims) for mu in means]
+    ws = [np.asarray(w, dtype=np.float64) for w in weights]
+    cs = [np.asarray(c, dtype=np.float64) for c in offsets]
+
+    def squared(x, rows):
+        out = np.empty((len(x), len(rows)))
+        for j, r in enumerate(rows):
+            diff = x - r
+            out[:, j] = np.einsum("ij,ij->i", diff, diff)
+        return out
+
+    def run(batches):
+        total = np.zeros(len(models))
+        n = np.zeros(len(models), np.int64)
+        n_s = np.zeros(len(models), np.int64)
+        for batch in batches:
+            features = batch.column(0)
+            if len(features) == 0:
+                continue
+            if features.null_count or (pc.list_value_length(features).to_numpy(zero_copy_only=False) != dims).any():
+                raise ValueError(f"every point must have {dims} coordinates")
+            x = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+            rows = np.arange(len(x))
+            for m in range(len(models)):
+                label = squared(x, centers[m]).argmin(axis=1)
+                d = ws[m] * squared(x, mus[m]) + cs[m]
+                a = d[rows, label]
+                others = d.copy()
+                others[rows, label] = np.inf
+                b = others.min(axis=1)
+                top = np.maximum(a, b)
+                ok = np.isfinite(b) & (top != 0)
+                total[m] += ((b[ok] - a[ok]) / top[ok]).sum()
+                n[m] += len(x)
+                n_s[m] += int(ok.sum())
+        yield pa.RecordBatch.from_pydict(
+            {"m": np.arange(len(models), dtype=np.int32), "total": total, "n": n, "n_s": n_s},
+            schema=pa.schema([pa.field("m", pa.int32()), pa.field("total", pa.float64()),
+                              pa.field("n", pa.int64()), pa.field("n_s", pa.int64())]))
+
+    return run
