@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm import decontamination, mixing, page_text, personal_data, quality, token_counts, vector_search
+from sparkwright.llm import decontamination, line_dedup, mixing, ngram_join, page_text, personal_data, quality, substring_dedup, token_counts, vector_search
 from sparkwright.llm.stored import stored
 from sparkwright.sources.lines import table_path
 
@@ -80,3 +80,19 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     found = personal_data.find_personal_data(docs, personal_data.train_tagger(docs))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("rule_spans", 256).alias("base_sha256"), "spans")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word shingles."""
+    return ngram_join.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document in passages of 35 words or more that occur elsewhere, and what is left."""
+    return substring_dedup.remove_repeated_passages(_table(spark, tables_dir, "documents")).drop("runs")
+
+
+def copied_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the blocks of lines that an earlier document already holds."""
+    found = line_dedup.remove_copied_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_removed", "text")

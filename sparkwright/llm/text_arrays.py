@@ -100,6 +100,13 @@ def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = F
     return Words(data, start, end, range_hashes(data, start, end), np.searchsorted(start, offsets))
 
 
+def sequence_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the word sequence from ``start`` to ``end`` (exclusive), for each pair of them."""
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _power(_BASE, len(hashes))[:len(hashes)], out=total[1:])
+    return mix((total[end] - total[start]) * _power(_INVERSE, len(hashes))[start] + (end - start).astype(np.uint64))
+
+
 def shingles(hashes: np.ndarray, first: np.ndarray, k: int, whole_if_short: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every ``k`` consecutive words of one text, and where each text's begin (n + 1 entries).
 
@@ -107,15 +114,13 @@ def shingles(hashes: np.ndarray, first: np.ndarray, k: int, whole_if_short: bool
     """
     n = np.diff(first)
     count = np.maximum(n - k + 1, 0)
-    total = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * _power(_BASE, len(hashes))[:len(hashes)], out=total[1:])
     if whole_if_short:
         count = np.where((n > 0) & (n < k), 1, count)
     begin = np.zeros(len(n) + 1, np.int64)
     np.cumsum(count, out=begin[1:])
     a = np.arange(begin[-1]) + np.repeat(first[:-1] - begin[:-1], count)
     b = a + np.repeat(np.minimum(n, k), count)
-    return mix((total[b] - total[a]) * _power(_INVERSE, len(hashes))[a] + (b - a).astype(np.uint64)), begin
+    return sequence_hashes(hashes, a, b), begin
 
 
 def in_pieces(batches: Iterator[pa.RecordBatch], text: str, size: int = TOGETHER_BYTES) -> Iterator[pa.RecordBatch]:
