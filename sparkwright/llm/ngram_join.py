@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.llm.components import connected_components
-from sparkwright.llm.signature_tree import bitmap, possible_pairs
+from sparkwright.llm.signature_tree import bitmap, may_be_similar, possible_pairs
 from sparkwright.llm.stored import stored
 from sparkwright.llm.text_arrays import hash_words, in_pieces, mix, shingles
 
 BLOCKS, ORDERS = 32, 3
 BLOCK_CHUNK = 2000  # documents of one block that a task holds from either side
+FEW = 8  # a block of no more documents is paired by a join, as a tree would be a single node
 
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 62, BLOCKS * ORDERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BLOCK_SEEDS = np.random.default_rng(6).integers(1, 1 << 62, BLOCKS, dtype=np.uint64)
@@ -96,9 +97,21 @@ def _linked(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFram
 def _tree_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that the trees of each block leave possible.
 
-    ``members`` has ``key, id, size, bits, component, chunks``; a large block is cut into chunks, and
+    ``members`` has ``key, id, size, bits, component, count, chunks``; a large block is cut into chunks, and
     every two of them meet in a task of their own.
     """
+    few = members.where(F.col("count") <= FEW).select("key", "id", "size", "bits", "component")
+    pairs = (few.toDF("key", "a", "size_a", "bits_a", "component_a").join(few.toDF("key", "b", "size_b", "bits_b", "component_b"), "key")
+             .where("a < b and component_a <> component_b").dropDuplicates(["a", "b"]))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("bits_a", "bits_b")]
+            near = may_be_similar(*bits, np.asarray(batch.column("size_a")) + np.asarray(batch.column("size_b")), percent)
+            yield pa.record_batch([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(near))
+
+    near = pairs.select("a", "b", "size_a", "size_b", "bits_a", "bits_b").mapInArrow(compare, "a long, b long")
+
     chunk = F.pmod(F.xxhash64("id"), F.col("chunks"))
     meeting = F.transform(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1),
                           lambda other: F.struct(F.least(chunk, other).alias("i"), F.greatest(chunk, other).alias("j")))
@@ -110,8 +123,8 @@ def _tree_pairs(members: DataFrame, percent: int) -> DataFrame:
         ids = block["id"].to_numpy()[found]
         return pd.DataFrame({"a": ids.min(axis=1), "b": ids.max(axis=1)})
 
-    return (members.withColumn("task", F.explode(meeting)).select("key", "task.*", "id", "size", "bits", "component")
-            .groupBy("key", "i", "j").applyInPandas(search, "a long, b long").distinct())
+    return (members.where(F.col("count") > FEW).withColumn("task", F.explode(meeting)).select("key", "task.*", "id", "size", "bits", "component")
+            .groupBy("key", "i", "j").applyInPandas(search, "a long, b long").union(near).distinct())
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -143,8 +156,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id: str =
     placed = stored(shared.join(settled.withColumnRenamed("node", "id"), "id", "left")
                     .withColumn("component", F.coalesce("component", "id")))
     mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("count"))
-             .where("low < high").select("key", F.ceil(F.col("count") / BLOCK_CHUNK).alias("chunks")))
-    members = placed.join(mixed, "key").join(single.select("id", "size", "bits"), "id")
+             .where("low < high").select("key", "count", F.ceil(F.col("count") / BLOCK_CHUNK).alias("chunks")))
+    members = stored(placed.join(mixed, "key").join(single.select("id", "size", "bits"), "id"))
     rest = _tree_pairs(members, percent).join(first, ["a", "b"], "left_anti")
     links = links.union(_linked(read, rest, n, percent))
 

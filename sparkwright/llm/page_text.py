@@ -141,7 +141,8 @@ def extract_main_text(pages: DataFrame, id: str = "page_id", page: str = "html")
             yield pd.DataFrame({"name": names, "inside": [inside[n] for n in names], "outside": [outside[n] for n in names]})
 
     marked = (pages.select(F.col(id).alias("id"), F.col(page).alias("page")).where(F.col("page").rlike("(?i)<(article|main)[ >]")))
-    sample = marked.orderBy(F.xxhash64("id"), "id").limit(LABELLED_PAGES)
+    chosen = marked.select("id").orderBy(F.xxhash64("id"), "id").limit(LABELLED_PAGES)
+    sample = marked.join(F.broadcast(chosen), "id", "left_semi")
     totals = (sample.select("page").mapInPandas(count, "name string, inside long, outside long").groupBy("name")
               .agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).where(F.col("inside") + F.col("outside") >= MIN_WORDS))
     weights = learn_weights({r["name"]: (r["inside"], r["outside"]) for r in totals.orderBy(F.desc("inside"), "name").limit(10_000).collect()})

@@ -45,6 +45,12 @@ def build(bitmaps: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> list[Le
     return levels
 
 
+def may_be_similar(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these bitmaps, row by row, may reach the similarity; ``sizes`` are both sizes summed."""
+    apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+    return (100 + percent) * apart <= (100 - percent) * sizes
+
+
 def possible_pairs(bitmaps: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percent: int) -> np.ndarray:
     """All pairs (i < j) of different groups whose Jaccard similarity may reach ``percent``."""
     if not len(sizes):
