@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkwright.functions.vectors import nearest_center, require_dims, squared_distance_to
-from sparkwright.operators.silhouette import cluster_dimensions, cluster_moments
-from sparkwright.sources.lines import spread
+from sparkwright.operators.sampling import check_labels
+from sparkwright.operators.silhouette import cluster_moments
 
 Centers = list[list[float]]
 
@@ -55,7 +55,7 @@ def assign_clusters(points: DataFrame, centers: Sequence[Sequence[float]], keep:
 
 def _round_stats(points: DataFrame, centers: Centers) -> dict:
     """Per nearest center: count ``n``, summed distance ``sse`` and per-coordinate sums ``s0..``."""
-    return _round_stats_many(points, [centers])[0]
+    return round_stats_many(points, [centers])[0]
 
 
 def lloyd(points: DataFrame, centers: Centers, max_iter: int) -> tuple[Centers, dict, bool]:
@@ -88,14 +88,12 @@ def _model_frame(points: DataFrame, centers: Centers, stats: dict) -> DataFrame:
 
 
 def persist_for_rounds(points: DataFrame) -> DataFrame:
-    """``points`` persisted over at least as many partitions as the session has cores.
+    """``points`` persisted in the partitions they have.
 
-    Iterative jobs scan the same points once per round, so a one-time round-robin exchange that
-    lets every core work on each round pays for itself when the input arrives in fewer splits
-    (one small file is one task). A large input that already has more splits is left as it is.
+    Iterative jobs scan the same points once per round; an input of few splits should be dealt over
+    more tasks when it is read.
     """
-    parallelism = points.sparkSession.sparkContext.defaultParallelism
-    return spread(points, parallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    return points.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _cached(points: DataFrame, dims: int | None = None) -> tuple[DataFrame, bool]:
@@ -145,6 +143,10 @@ def mllib_centers_many(points: DataFrame, ks: Sequence[int], max_iter: int = 20,
     vectors = points.select(array_to_vector("features").alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(k: int) -> Centers:
+        if k == 1:  # the seeding needs two centers; a single one is the mean
+            dims = points.select(F.max(F.size("features"))).first()[0] or 0
+            means = points.agg(*[F.avg(F.col("features").getItem(i)) for i in range(dims)]).first()
+            return [list(map(float, means))]
         model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="v").fit(vectors)
         return [list(map(float, c)) for c in model.clusterCenters()]
 
@@ -186,10 +188,13 @@ def kmeans_cost(points: DataFrame, centers: Centers) -> DataFrame:
 
 
 def cluster_centroids(clustering: DataFrame, k: int | None = None) -> DataFrame:
-    """``(cluster, size, center, sse)`` of each label present in a given clustering."""
-    if k is None:
-        k = (clustering.agg(F.max("cluster")).collect()[0][0] or -1) + 1
-    _, dims = cluster_dimensions(clustering, k)
+    """``(cluster, size, center, sse)`` of each label present; with ``k``, labels outside ``[0, k)`` fail."""
+    if k is not None:
+        clustering = check_labels(clustering, k)
+    sizes = clustering.agg(F.min(F.size("features")), F.max(F.size("features"))).first()
+    if sizes[0] != sizes[1]:
+        raise ValueError(f"points of unequal dimension: {sizes[0]} to {sizes[1]}")
+    dims = sizes[0] or 0
     moments = cluster_moments(clustering, dims)
     rows = [(j, m.count, list(m.mean), m.sse) for j, m in sorted(moments.items())]
     schema = T.StructType([T.StructField("cluster", T.IntegerType()), T.StructField("size", T.LongType()),
@@ -286,7 +291,7 @@ def _partial_stats(models: list[Centers], dims: int):
     return run
 
 
-def _round_stats_many(points: DataFrame, models: list[Centers]) -> list[dict]:
+def round_stats_many(points: DataFrame, models: list[Centers]) -> list[dict]:
     """For each model, per nearest center: count ``n``, summed distance ``sse`` and sums ``s0..``.
 
     One pass over the points for all models. Each task reduces its points to at most one row
@@ -315,7 +320,7 @@ def lloyd_many(points: DataFrame, starts: list[Centers], max_iter: int) -> list[
     for _ in range(max_iter):
         if not active:
             break
-        stats = _round_stats_many(points, [centers[i] for i in active])
+        stats = round_stats_many(points, [centers[i] for i in active])
         still = []
         for pos, i in enumerate(active):
             st = stats[pos]
@@ -328,12 +333,7 @@ def lloyd_many(points: DataFrame, starts: list[Centers], max_iter: int) -> list[
             centers[i] = moved
         active = still
     if active:
-        stats = _round_stats_many(points, [centers[i] for i in active])
+        stats = round_stats_many(points, [centers[i] for i in active])
         for pos, i in enumerate(active):
             final[i] = stats[pos]
     return [(centers[i], final[i]) for i in range(len(starts))]
-
-
-def final_stats_many(points: DataFrame, models: list[Centers]) -> list[dict]:
-    """Sizes and summed distances of the nearest-center labelling of each model, one pass."""
-    return _round_stats_many(points, models)

@@ -77,16 +77,24 @@ def cluster_dimensions(clustering: DataFrame, k: int) -> tuple[tuple[int, ...],
     return tuple(sizes), (dims.pop() if dims else 0)
 
 
+def coordinate_moments(x: Column, i: int) -> list[Column]:
+    """Mean and variance of coordinate ``i``, exact when all values are equal."""
+    same = F.min(x) == F.max(x)
+    return [F.when(same, F.min(x)).otherwise(F.avg(x)).alias(f"m{i}"),
+            F.when(same, 0.0).otherwise(F.var_pop(x)).alias(f"v{i}")]
+
+
 def cluster_moments(points: DataFrame, dims: int, cluster: str = "cluster") -> dict:
     """``{cluster: Moments}`` of ``points``, one aggregation with partial sums in every task.
 
     The scatter comes from the population variance per coordinate, which Spark accumulates with
-    a numerically stable update, times the count.
+    a numerically stable update, times the count. A coordinate that is the same in all points of a
+    cluster has that very value as its mean and no variance, free of rounding.
     """
     aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(dims):
         x = F.col("features").getItem(i)
-        aggs += [F.avg(x).alias(f"m{i}"), F.var_pop(x).alias(f"v{i}")]
+        aggs += coordinate_moments(x, i)
     out = {}
     for r in points.groupBy(cluster).agg(*aggs).collect():
         n = r["n"]
@@ -219,7 +227,7 @@ def silhouette_per_cluster(clustering: DataFrame, k: int, t: int | None = None,
         F.avg("s").alias("mean"), F.count("s").alias("n_s"))
     labels = clustering.sparkSession.range(k).select(F.col("id").cast("int").alias("cluster"))
     full = labels.join(F.broadcast(per), "cluster", "left")
-    ok = F.lit(summary.defined) & (F.col("size") > 0) & (F.col("n_s") == F.col("size"))
+    ok = (F.col("size") > 0) & (F.col("n_s") == F.col("size"))
     return full.select("cluster", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
                        F.coalesce("n_sampled", F.lit(0)).cast("long").alias("n_sampled"),
                        F.when(ok, F.col("mean")).alias("silhouette"))
@@ -258,7 +266,7 @@ def approx_silhouette_many(points: DataFrame, models: list, sizes: list, ts: lis
     aggs = [F.count(F.lit(1)).alias("n")]
     for i in range(dims):
         x = F.col("features").getItem(i)
-        aggs += [F.avg(x).alias(f"m{i}"), F.var_pop(x).alias(f"v{i}")]
+        aggs += coordinate_moments(x, i)
     drawn: list[dict] = [{} for _ in models]
     for r in labelled.where(F.col("u") < fraction).groupBy("m", "cluster").agg(*aggs).collect():
         n = r["n"]

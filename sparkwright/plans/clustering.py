@@ -148,13 +148,13 @@ def silhouette_report_random_sample(spark: SparkSession, tables_dir: str, k: int
         clustering.unpersist()
 
 
-def cluster_centroids(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
-    return km.cluster_centroids(_clustering(spark, tables_dir), k)
+def cluster_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return km.cluster_centroids(_clustering(spark, tables_dir))
 
 
-def misassigned_points(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
+def misassigned_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     clustering = _clustering(spark, tables_dir)
-    centers = {r["cluster"]: list(r["center"]) for r in km.cluster_centroids(clustering, k).collect()}
+    centers = {r["cluster"]: list(r["center"]) for r in km.cluster_centroids(clustering).collect()}
     return km.misassigned_points(clustering, centers)
 
 
@@ -179,18 +179,19 @@ def assign_clusters(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     return km.assign_clusters(points, km.first_points(points, k))
 
 
-def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 10, max_iter: int = 20) -> DataFrame:
-    return km.kmeans_fit(read_full_points(spark, tables_dir), k, max_iter)
+def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 10, max_iter: int = 20, partitions: int = 8) -> DataFrame:
+    return km.kmeans_fit(read_full_points(spark, tables_dir, partitions), k, max_iter)
 
 
 def kmeans_fit_default_init(spark: SparkSession, tables_dir: str, k: int = 10, max_iter: int = 20,
-                            seed: int = 42) -> DataFrame:
-    return km.kmeans_fit_default_init(read_full_points(spark, tables_dir), k, max_iter, seed)
+                            seed: int = 42, partitions: int = 8) -> DataFrame:
+    return km.kmeans_fit_default_init(read_full_points(spark, tables_dir, partitions), k, max_iter, seed)
 
 
 def kmeans_cost(spark: SparkSession, tables_dir: str, k: int = 10, max_iter: int = 20) -> DataFrame:
-    points = read_full_points(spark, tables_dir)
-    return km.kmeans_cost(points, km.model_centers(km.kmeans_fit(points, k, max_iter)))
+    """``(k, n_points, cost)`` of the reproducible model, whose rows hold both sums per center."""
+    model = kmeans_fit(spark, tables_dir, k, max_iter)
+    return model.agg(F.count("*").cast("int").alias("k"), F.sum("size").alias("n_points"), F.sum("sse").alias("cost"))
 
 
 SWEEP_SCHEMA = T.StructType([
@@ -211,7 +212,7 @@ def sweep(points: DataFrame, k_start: int, h: int, max_iter: int, sample_size: i
     ks = list(range(k_start, k_start + h))
     if default_init:
         models = km.mllib_centers_many(points, ks, max_iter, seed)
-        stats = km.final_stats_many(points, models)
+        stats = km.round_stats_many(points, models)
     else:
         firsts = km.first_points(points, max(ks))
         fitted = km.lloyd_many(points, [firsts[:k] for k in ks], max_iter)
@@ -225,9 +226,9 @@ def sweep(points: DataFrame, k_start: int, h: int, max_iter: int, sample_size: i
 
 
 def kmeans_sweep(spark: SparkSession, tables_dir: str, k_start: int = 2, h: int = 9, max_iter: int = 20,
-                 sample_size: int = 1000, seed: int = 42) -> DataFrame:
+                 sample_size: int = 1000, seed: int = 42, partitions: int = 8) -> DataFrame:
     """``(k, t, silhouette, cost)`` of reproducible k-means for each k of the range."""
-    points = km.persist_for_rounds(read_full_points(spark, tables_dir))
+    points = km.persist_for_rounds(read_full_points(spark, tables_dir, partitions))
     try:
         rows = sweep(points, k_start, h, max_iter, sample_size, seed, default_init=False)
     finally:

@@ -167,15 +167,15 @@ def review_redelivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed review file: lines, and lines repeating word for word a line that arrived
     earlier (a lower line id) anywhere in the table, a sign of re-delivered data.
 
-    The first arrival of each distinct text is found by one aggregation on the text; every line
-    is then compared with it through a join on the text, whose hot keys (empty lines, headers)
-    adaptive execution splits. Returns ``(file_name, n_lines, n_repeats)``.
+    Of a file's lines, those are new that are the first arrival of their text; all others repeat one.
+    Returns ``(file_name, n_lines, n_repeats)``.
     """
     lines = read_lines(spark, table_path(tables_dir, "review_lines"))
-    first = lines.groupBy("line").agg(F.min("line_id").alias("first_id"))
-    flagged = lines.join(first, "line").select("file_name", (F.col("line_id") > F.col("first_id")).alias("repeat"))
-    return flagged.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"),
-                                            F.count_if("repeat").cast("long").alias("n_repeats"))
+    new = (lines.groupBy("line").agg(F.min_by("file_name", "line_id").alias("file_name"))
+           .groupBy("file_name").agg(F.count("*").alias("n_new")))
+    counts = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
+    return (counts.join(new, "file_name", "left")
+            .select("file_name", "n_lines", (F.col("n_lines") - F.coalesce("n_new", F.lit(0))).alias("n_repeats")))
 
 
 # Reference SQL (DuckDB dialect) over the landing views: the same classification of every line

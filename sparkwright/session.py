@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
 }
 
 
+_local_dirs: dict[str, str] = {}  # temporary shared folders of local sessions, by application
+
+
 def build_session(master: str | None = None, app_name: str = "sparkwright",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Return a session with ``RECOMMENDED_CONF`` applied where the cluster has not set a value.
@@ -56,7 +59,7 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set; name a folder all executors share")
         import tempfile
 
-        path = tempfile.mkdtemp(prefix="sparkwright-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        path = _local_dirs.setdefault(spark.sparkContext.applicationId, "") or tempfile.mkdtemp(prefix="sparkwright-")
+        _local_dirs[spark.sparkContext.applicationId] = path
     spark.sparkContext.setCheckpointDir(path)
     return path

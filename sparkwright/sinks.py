@@ -87,11 +87,16 @@ def committed_batch_paths(spark: SparkSession, table_dir: str) -> list[str]:
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
-    """Write the output of micro-batch ``batch_id`` once; False when it was already committed."""
+    """Write the output of micro-batch ``batch_id`` once; False when it was already committed.
+
+    A committed batch is still run, without output: a streaming query commits the state of its
+    aggregates only as their rows are read.
+    """
     spark = df.sparkSession
     batch_dir = f"{table_dir}/batch_id={batch_id}"
     for attempt in _children(spark, batch_dir, "attempt="):
         if _committed(spark, f"{batch_dir}/{attempt}"):
+            df.write.format("noop").mode("overwrite").save()
             return False
     writer = df.write.mode("errorifexists")
     if partition_by:

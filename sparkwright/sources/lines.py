@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LINE_COLUMNS = ["line_id", "file_name", "line_no", "line"]
@@ -39,20 +40,39 @@ def read_lines(spark: SparkSession, path: str, partitions: int | None = None,
                extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Read a landing table, keeping only the frame columns (pruned at the Parquet scan).
 
-    ``partitions`` asks for at least that many tasks; see :func:`spread`. Off by default: on many
+    ``partitions`` deals the lines over that many tasks; see :func:`spread`. Off by default: on many
     files the scan is already parallel and spreading would be a needless shuffle.
     """
     df = spark.read.parquet(path).select(*LINE_COLUMNS, *extra_columns)
     return spread(df, partitions)
 
 
+def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all plain text files below ``folder``, in the frame of a landing table.
+
+    A line ends at LF, CR LF or a lone CR. ``file_name`` is the path within the folder, ``line_no``
+    counts from 1 in each file however many tasks read it, and ``line_id`` ascends by file name and
+    line number, so that it is the same whenever the same files are read. The files are read twice,
+    first to count the lines of each split.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath().rstrip("/")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(
+        F.substring_index(path, root + "/", -1).alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    splits = lines.groupBy("file_name", "split").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    files = splits.select("file_name").distinct().select("file_name", F.row_number().over(Window.orderBy("file_name")).alias("file_no"))
+    line_no = (F.col("before") + F.col("at") - F.col("first") + 1).cast("int")
+    return (lines.join(splits.join(files, "file_name"), ["file_name", "split"]).withColumn("line_no", line_no)
+            .select((F.shiftleft(F.col("file_no").cast("long"), 32) + F.col("line_no")).alias("line_id"), *LINE_COLUMNS[1:]))
+
+
 def spread(df: DataFrame, partitions: int | None) -> DataFrame:
-    """Spread ``df`` round-robin over ``partitions`` tasks when it has fewer, else leave it as is.
+    """Deal ``df`` round-robin over ``partitions`` tasks; without a number it keeps its splits.
 
-    A job that asks for K partitions gets at least K: a small input held in a few files is spread
-    over K tasks, while a large scan that already has more splits than K keeps its parallelism
-    instead of being funnelled into K tasks.
+    Large inputs need a number that fits them: too few tasks hold too many rows each.
     """
-    if not partitions or df.rdd.getNumPartitions() >= partitions:
-        return df
-    return df.repartition(partitions)
+    return df.repartition(partitions) if partitions else df

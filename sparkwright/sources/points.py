@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.functions.text import strip_cr
@@ -15,11 +15,17 @@ REASON_BAD_LABEL = "bad_label"
 
 # One decimal number (plain or exponent notation), as a fragment of a whole-line pattern.
 _NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
-# Space-separated: one or more numbers (control characters allowed around each, as a plain-text
-# number parser strips them), each followed by a space, then the tag, which may be anything.
-_POINT_LINE = rf"^([\x00-\x1f]*{_NUMBER}[\x00-\x1f]* )+[^ ]*\z"
-# Comma-separated: one or more numbers (blanks allowed around each) with a comma, then an integer.
-_LABELED_LINE = rf"^([\x00-\x20]*{_NUMBER}[\x00-\x20]*,)+[+-]?\d+\z"
+# The next number of a line and its delimiter: control characters, or blanks before a comma, may
+# stand around it, as a plain-text number parser strips them. Taking numbers off one by one keeps the
+# matcher's work flat however many coordinates a line has; a repeated group would recurse.
+_NEXT_SPACED = rf"\G[\x00-\x1f]*{_NUMBER}[\x00-\x1f]* "
+_NEXT_COMMA = rf"\G[\x00-\x20]*{_NUMBER}[\x00-\x20]*,"
+
+
+def _led_by_numbers(text: Column, next_number: str, rest: str) -> Column:
+    """True when one or more numbers lead ``text`` and what follows them matches ``rest``."""
+    left = F.regexp_replace(text, next_number, "")
+    return F.coalesce((left != text) & left.rlike(rest), F.lit(False))
 
 
 def classify_points(lines: DataFrame, drop_last: bool = True) -> DataFrame:
@@ -29,15 +35,15 @@ def classify_points(lines: DataFrame, drop_last: bool = True) -> DataFrame:
     space changes nothing. The last token is a tag and is dropped unread when ``drop_last``; the
     remaining tokens must all be decimal numbers (plain or exponent notation).
 
-    Validity is one regular expression over the whole line and the coordinates one split and one
-    array cast, all compiled by whole-stage code generation.
+    Lines may hold any number of coordinates. All expressions are compiled by whole-stage code
+    generation.
     """
     text = F.rtrim(strip_cr(F.col("line")))
     staged = lines.withColumn("_t", text)
     if drop_last:
-        valid = F.coalesce(F.col("_t").rlike(_POINT_LINE), F.lit(False))
+        valid = _led_by_numbers(F.col("_t"), _NEXT_SPACED, r"^[^ ]*\z")
     else:
-        valid = F.coalesce(F.concat(F.col("_t"), F.lit(" x")).rlike(_POINT_LINE), F.lit(False))
+        valid = _led_by_numbers(F.concat(F.col("_t"), F.lit(" x")), _NEXT_SPACED, r"^x\z")
     tokens = F.split(F.regexp_replace(F.col("_t"), r"[\x00-\x1f]", ""), " ", -1)
     coords = F.slice(tokens, 1, F.size(tokens) - 1) if drop_last else tokens
     return staged.select("*", F.when(valid, coords.cast("array<double>")).alias("features")).drop("_t")
@@ -65,7 +71,7 @@ def classify_labeled_points(lines: DataFrame) -> DataFrame:
     staged = lines.withColumn("_t", text)
     fields = F.split(F.regexp_replace(F.col("_t"), r"[\x00-\x20]", ""), ",", -1)
     cluster = F.try_element_at(fields, F.lit(-1)).try_cast("int")
-    valid = F.coalesce(F.col("_t").rlike(_LABELED_LINE), F.lit(False)) & cluster.isNotNull()
+    valid = _led_by_numbers(F.col("_t"), _NEXT_COMMA, r"^[+-]?\d+\z") & cluster.isNotNull()
     features = F.slice(fields, 1, F.size(fields) - 1).cast("array<double>")
     return staged.select("*", F.when(valid, features).alias("features"),
                          F.when(valid, cluster).alias("cluster")).drop("_t")

@@ -16,8 +16,8 @@ REASON_EMPTY = "empty"
 REASON_TOO_FEW_FIELDS = "too_few_fields"
 REASON_BAD_RATING = "bad_rating"
 
-# Unix seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC: the range a timestamp can hold.
-_MIN_SECONDS, _MAX_SECONDS = -62135596800, 253402300799
+# Seconds that a timestamp can hold, as it counts microseconds in 64 bits.
+_MAX_SECONDS = (2**63 - 1) // 1_000_000
 
 
 def classify_reviews(lines: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def classify_reviews(lines: DataFrame) -> DataFrame:
         F.try_element_at("_fields", F.lit(1)).alias("product_id"),
         F.try_element_at("_fields", F.lit(2)).alias("user_id"),
         to_double(rating_field).alias("rating"),
-        F.when(is_integer(time_field) & seconds.between(_MIN_SECONDS, _MAX_SECONDS),
+        F.when(is_integer(time_field) & seconds.between(-_MAX_SECONDS, _MAX_SECONDS),
                F.timestamp_seconds(seconds)).alias("review_time"),
         reason.alias("reason"),
     ).drop("_text", "_fields")
