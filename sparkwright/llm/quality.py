@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.llm.text_arrays import ASCII_NON_WORD, hash_words, in_pieces, mix, range_hashes
@@ -112,11 +112,12 @@ def train_quality(docs: DataFrame, ratings: DataFrame, n_grades: int, id: str =
     only bound, and applying the model has none. Null or out-of-range grades are ignored, a null
     text counts as empty, and without any rated text all scores are 0.
     """
-    order = Window.partitionBy("grade").orderBy(F.xxhash64("id"), "id")
     valid = (ratings.select(F.col(id).alias("id"), F.col(grade).cast("int").alias("grade"))
              .where(F.col("grade").between(0, n_grades - 1) & F.col("id").isNotNull()))
     rated_texts = {r["grade"]: r["count"] for r in valid.groupBy("grade").count().collect()}
-    chosen = (valid.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_grade).drop("nth"))
+    chosen = valid.limit(0)
+    for g in sorted(rated_texts):
+        chosen = chosen.union(valid.where(F.col("grade") == g).orderBy(F.xxhash64("id"), "id").limit(per_grade))
     rated = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
