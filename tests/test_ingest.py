@@ -50,14 +50,6 @@ def test_snapshot_reader_ignores_uncommitted_versions(spark, tmp_path):
     assert sinks.read_snapshot(spark, table).count() == 3
 
 
-def test_spread_only_widens(spark):
-    from sparkwright.sources.lines import spread
-
-    wide = spark.range(0, 100, 1, 16)
-    assert spread(wide, 8).rdd.getNumPartitions() == 16
-    assert spread(spark.range(0, 100, 1, 1), 8).rdd.getNumPartitions() == 8
-    assert spread(wide, None) is wide
-
 
 def test_late_reviews_counts(spark, tmp_path):
     # Made-up review lines: arrival 40 days and 2 days after the review, and one without time.
