@@ -78,8 +78,3 @@ def in_sample(seed: int, fractions: Sequence[float], cluster: str = "cluster") -
     for j in reversed(range(len(fractions))):
         fraction = F.when(F.col(cluster) == j, F.lit(float(fractions[j]))).otherwise(fraction)
     return sample_key(seed) < fraction
-
-
-def random_stratified_sample(clustering: DataFrame, fractions: Sequence[float], seed: int | None = None) -> DataFrame:
-    """Independent Bernoulli draws per cluster from Spark's sampler (unseeded when ``seed`` is None)."""
-    return clustering.sampleBy("cluster", {j: float(f) for j, f in enumerate(fractions)}, seed)

@@ -258,8 +258,10 @@ def approx_silhouette_many(points: DataFrame, models: list, sizes: list, ts: lis
     fractions = [[0.0 if t <= 0 else (1.0 if n == 0 else min(t / n, 1.0)) for n in sz] for t, sz in zip(ts, sizes)]
     centers_of = F.element_at(model_table(models), F.col("m") + 1)
 
-    rows = per_model(points.select("features", md5_uniform(seed, F.col("point_id")).alias("u")), n_models,
-                     ["features", "u"])
+    # A point above every fraction is in no model's sample, so most go before they are copied per model.
+    largest = max(f for of_model in fractions for f in of_model)
+    drawable = points.select("features", md5_uniform(seed, F.col("point_id")).alias("u")).where(F.col("u") < largest)
+    rows = per_model(drawable, n_models, ["features", "u"])
     labelled = rows.select("features", "u", "m", nearest_in(F.col("features"), centers_of).getField("cluster")
                            .alias("cluster"))
     fraction = F.element_at(F.element_at(F.lit(fractions), F.col("m") + 1), F.col("cluster") + 1)

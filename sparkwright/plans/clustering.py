@@ -6,6 +6,8 @@ cluster, seed 42; k-means uses 7-coordinate points, ``k = 10`` and 20 rounds.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,13 +88,9 @@ def silhouette_per_cluster(spark: SparkSession, tables_dir: str, k: int = 6, t:
     return sil.silhouette_per_cluster(_clustering(spark, tables_dir), k, t, seed)
 
 
-def _report(clustering: DataFrame, summary: sil.ClusterSummary, sampled: DataFrame | None = None) -> DataFrame:
+def _report(clustering: DataFrame, summary: sil.ClusterSummary) -> DataFrame:
     """Both scores from one scoring pass: all points, and the sampled ones among them."""
-    if sampled is None:
-        flagged = clustering.withColumn("sampled", sil.sampled_flag(summary))
-    else:
-        flagged = (clustering.join(sampled.select("point_id", F.lit(True).alias("sampled")), "point_id", "left")
-                   .withColumn("sampled", F.coalesce("sampled", F.lit(False))))
+    flagged = clustering.withColumn("sampled", sil.sampled_flag(summary))
     scores = sil.score_points(flagged, summary, keep=("sampled",))
     agg = scores.agg(
         F.count(F.lit(1)).alias("n"), F.count("s").alias("n_s"), F.avg("s").alias("mean"),
@@ -132,20 +130,12 @@ def silhouette_report(spark: SparkSession, tables_dir: str, k: int = 6, t: int =
 
 def silhouette_report_random_sample(spark: SparkSession, tables_dir: str, k: int = 6, t: int = 20,
                                     partitions: int = 8) -> DataFrame:
-    """The evaluation job with Spark's unseeded per-cluster Bernoulli sampler instead of the hash.
+    """The evaluation job with a new sample on every run.
 
-    The sampler picks its seed once, when the plan is built, and the points are persisted, so
-    the moments pass and the scoring pass see the same sample.
+    Only the seed is drawn at random. Which points it selects follows from their ids, so both passes
+    over the points see one sample, also when persisted points are lost and read again.
     """
-    clustering = smp.check_labels(_clustering(spark, tables_dir, partitions), k).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sizes, dims = sil.cluster_dimensions(clustering, k)
-        fractions = tuple(0.0 if t <= 0 else (1.0 if n == 0 else min(t / n, 1.0)) for n in sizes)
-        sample = smp.random_stratified_sample(clustering, fractions)
-        summary = sil.ClusterSummary(k, dims, t, 0, sizes, fractions, sil.cluster_moments(sample, dims) if dims else {})
-        return _one_row(spark, _report(clustering, summary, sampled=sample))
-    finally:
-        clustering.unpersist()
+    return silhouette_report(spark, tables_dir, k, t, secrets.randbits(62), partitions)
 
 
 def cluster_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,3 +113,17 @@ def test_sizes_zero_filled_and_fractions(spark):
     assert fr == {0: 0.5, 1: 0.5, 2: 1.0}
     zero = {r["fraction"] for r in smp.sampling_fractions(smp.cluster_sizes(frame(spark, POINTS), 2), 0).collect()}
     assert zero == {0.0}
+
+
+def test_random_sample_of_all_points_gives_the_exact_score(spark, data_dir):
+    from sparkwright.plans import clustering
+
+    tables = f"{data_dir}/sf0.001"
+    exact = clustering.exact_silhouette(spark, tables).first()
+    for t, all_drawn in ((10**9, True), (20, False)):
+        row = clustering.silhouette_report_random_sample(spark, tables, t=t).first()
+        assert row.n_points == exact.n_points
+        assert (row.n_sampled == row.n_points) == all_drawn
+        if all_drawn:
+            assert row.approx_silhouette == pytest.approx(exact.silhouette)
+            assert row.sample_silhouette == pytest.approx(exact.silhouette)
