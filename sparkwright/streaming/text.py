@@ -23,6 +23,7 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("count", T.LongType()),
 ])
+COUNT_KEYS = ("kind", "key")
 
 
 def corpus_counts(lines: DataFrame) -> DataFrame:
@@ -38,13 +39,12 @@ def start_corpus_counts(spark: SparkSession, landing: str, out_dir: str, checkpo
                         max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Start (or resume) the running counts over the text lines landing under ``landing``."""
     counts = corpus_counts(read_line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger))
-    return start(counts, batch_writer(out_dir), checkpoint_dir, output_mode="update", trigger=trigger)
+    return start(counts, batch_writer(out_dir, keys=COUNT_KEYS), checkpoint_dir, output_mode="update", trigger=trigger)
 
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(kind, key, count)``: the latest value of every key."""
-    changes = sinks.read_batches(spark, out_dir, CHANGE_SCHEMA)
-    return changes.groupBy("kind", "key").agg(F.max_by("count", "batch_id").alias("count"))
+    return sinks.read_latest(spark, out_dir, CHANGE_SCHEMA, COUNT_KEYS)
 
 
 def word_counts(spark: SparkSession, out_dir: str) -> DataFrame:

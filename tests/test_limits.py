@@ -101,3 +101,17 @@ def test_stream_resumes_after_a_stop_between_writing_and_committing(spark, tmp_p
     run()
     found = sinks.read_batches(spark, out, spark.createDataFrame([], "word string, count long").schema)
     assert {r.word: r.n for r in found.groupBy("word").agg(F.max("count").alias("n")).collect()} == {"a": 3, "b": 1}
+
+
+def test_folded_changes_keep_the_newest_row_of_each_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 2)
+    out, keys, newest = str(tmp_path), ("word",), {}
+    write = batch_writer(out, keys=keys)
+    batches = [{"a": 5, None: 1}, {"b": 2}, {"a": 1}, {"c": 7}, {"b": 3}]
+    for n, rows in enumerate([*batches, batches[-1]]):
+        changes = spark.createDataFrame(list(rows.items()), "word string, count long")
+        write(changes, min(n, len(batches) - 1))  # the last batch comes twice, as after a restart
+        newest |= rows
+        latest = sinks.read_latest(spark, out, changes.schema, keys)
+        assert {r.word: r["count"] for r in latest.collect()} == newest
+    assert sinks.newest_batch(spark, f"{out}/folded")[0] == 3
