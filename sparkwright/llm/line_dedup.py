@@ -1,108 +1,82 @@
-"""Removing blocks of lines that an earlier document already holds, by aligning pairs of documents.
+"""Removing blocks of lines that an earlier document already holds.
 
-A shared line leads each later document to the first one that holds it, so a line that thousands of
-documents repeat costs no more pairs than a rare one. Each pair is aligned as in patience diff: lines
-that occur once on either side are matched in their longest common order, then matches grow into
-their neighbours. The aligned blocks are deleted from the later document.
+A block is a run of adjacent lines with at least ``MIN_WORDS`` words. The shortest blocks that begin
+or end at each line cover every longer one, so a join of their hashes with the first document that
+holds them finds each copied block, wherever it stands and however often it occurs. The work grows
+with the number of lines, not with that of document pairs.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.llm.stored import small_side, stored
+from sparkwright.llm.text_arrays import sequence_hashes
 
-MIN_WORDS = 5  # words a line needs to lead to another document, and a block to be deleted
-
-
-def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Positions of aligned equal elements of ``a`` and ``b``, ascending in both."""
-    found, waiting = [], [(0, len(a), 0, len(b))]
-    while waiting:
-        i, i_end, j, j_end = waiting.pop()
-        while i < i_end and j < j_end and a[i] == b[j]:
-            found.append((i, j))
-            i, j = i + 1, j + 1
-        while i < i_end and j < j_end and a[i_end - 1] == b[j_end - 1]:
-            i_end, j_end = i_end - 1, j_end - 1
-            found.append((i_end, j_end))
-        if i == i_end or j == j_end:
-            continue
-        in_a, in_b = Counter(a[i:i_end]), Counter(b[j:j_end])
-        where = {x: k for k, x in enumerate(b[j:j_end], j) if in_b[x] == 1 and in_a[x] == 1}
-        once = [(k, where[x]) for k, x in enumerate(a[i:i_end], i) if x in where]
-        # The longest run of matches that ascends in b: piles as in the card game.
-        tops: list[int] = []
-        last: list[int] = []
-        before: list[int] = []
-        for n, (_, at) in enumerate(once):
-            pile = bisect_left(tops, at)
-            before.append(last[pile - 1] if pile else -1)
-            tops[pile:pile + 1], last[pile:pile + 1] = [at], [n]
-        n, chain = (last[-1] if last else -1), []
-        while n >= 0:
-            chain.append(once[n])
-            n = before[n]
-        if chain:
-            # Between two matches, a gap is aligned in turn; each starts at its match and so grows from it.
-            starts = chain[::-1]
-            ends = [*starts[1:], (i_end, j_end)]
-            waiting.append((i, starts[0][0], j, starts[0][1]))
-            waiting += [(p, p_end, q, q_end) for (p, q), (p_end, q_end) in zip(starts, ends)]
-    return sorted(found)
-
-
-def copied_lines(earlier: list[int], later: list[int], words: list[int]) -> list[int]:
-    """Lines of ``later`` in blocks aligned with ``earlier`` that hold enough ``words``."""
-    out: list[int] = []
-    block: list[int] = []
-    before = (-2, -2)
-    for i, j in [*patience_matches(earlier, later), (-9, -9)]:
-        if (i, j) != (before[0] + 1, before[1] + 1):
-            if sum(words[k] for k in block) >= MIN_WORDS:
-                out += block
-            block = []
-        block.append(j)
-        before = (i, j)
-    return out
+MIN_WORDS = 5  # words of the shortest block that counts as copied
+DOCS_AT_ONCE = 500  # documents whose lines a task holds as arrays
+
+
+def shortest_blocks(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the shortest blocks that begin or end at each line start and end, the end excluded.
+
+    ``words`` has the positive word count of each line of several texts, ``first`` the first line of
+    each text (n + 1 entries). No block reaches over two texts.
+    """
+    line, total = np.arange(len(words)), np.r_[0, np.cumsum(words, dtype=np.int64)]
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    end = np.searchsorted(total, total[:-1] + MIN_WORDS)
+    start = np.searchsorted(total, total[1:] - MIN_WORDS, "right") - 1
+    onward = end <= first[row + 1]
+    back = (start >= first[row]) & (end[start] != line + 1)  # others are among those that begin at a line
+    return np.r_[line[onward], start[back]], np.r_[end[onward], line[back] + 1]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``id, hash, key, start, end`` of the shortest blocks; blank lines belong to the line before them."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, DOCS_AT_ONCE):
+            batch = whole.slice(at, DOCS_AT_ONCE)
+            n = batch.column("words").value_lengths().to_numpy()
+            words = batch.column("words").flatten().to_numpy()
+            filled, begin = np.flatnonzero(words), np.r_[0, np.cumsum(n, dtype=np.int64)]
+            first = np.searchsorted(filled, begin)
+            a, b = shortest_blocks(words[filled], first)
+            row = np.searchsorted(begin, filled[a], "right") - 1
+            start = np.where(a == first[row], 0, filled[a] - begin[row])
+            end = np.where(b == first[row + 1], n[row], np.r_[filled, 0][b] - begin[row])
+            key = sequence_hashes(batch.column("hashes").flatten().to_numpy().view(np.uint64)[filled], a, b).view(np.int64)
+            yield pa.record_batch([*[batch.column(c).take(pa.array(row)) for c in ("id", "hash")], pa.array(key),
+                                   pa.array(start, pa.int32()), pa.array(end, pa.int32())], names=["id", "hash", "key", "start", "end"])
 
 
 def remove_copied_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the blocks of lines an earlier document holds, and ``n_lines``, ``n_removed``.
 
-    Earlier means a smaller id. A line is compared without the white space around it; of the lines
-    that several documents share, the first document always keeps its own. Repeats within a document
-    stay. A text of which nothing is left is empty; null texts stay null and have no line. Rows that
-    repeat word for word under the same id are treated alike. Columns named ``n_lines`` or
-    ``n_removed`` are replaced, all others stay.
+    Earlier means a smaller id; documents without an id come last. Lines are compared without the
+    white space around them, and blocks without their blank lines, which go with the line before
+    them. Of the lines that several documents share, the first document always keeps its own.
+    Repeats within a document stay. A text of which nothing is left is empty; null texts stay null
+    and have no line. Rows that repeat word for word under the same id are treated alike. Columns
+    named ``n_lines`` or ``n_removed`` are replaced, all others stay.
     """
     docs = docs.drop("n_lines", "n_removed")
-    key = F.struct(F.col(id).alias("id"), F.xxhash64(F.col(id), F.col(text)).alias("hash"))
     split = F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
-    held = stored(docs.where(F.col(text).isNotNull() & F.col(id).isNotNull()).select(key.alias("doc"), split.alias("lines")).select(
-        "doc", F.transform("lines", lambda x: F.xxhash64(F.btrim(x, F.lit(" \t\r")))).alias("hashes"),
-        F.transform("lines", lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words")).dropDuplicates(["doc"]))
-    telling = F.array_distinct(F.filter("hashes", lambda x, i: F.get("words", i) >= MIN_WORDS))
-    lines = held.select("doc", F.explode(telling).alias("line"))
-    owners = stored(lines.groupBy("line").agg(F.min("doc").alias("owner"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    pairs = lines.join(small_side(owners), "line").where("doc <> owner").select("doc", "owner").distinct()
-    both = (pairs.join(held, "doc")
-            .join(held.select(F.col("doc").alias("owner"), F.col("hashes").alias("earlier")), "owner"))
-
-    def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = [copied_lines(list(e), list(h), list(w)) for e, h, w in zip(frame["earlier"], frame["hashes"], frame["words"])]
-            yield pd.DataFrame({"id": frame["id"], "hash": frame["hash"], "removed": found})
-
+    lines = docs.where(F.col(text).isNotNull()).select(F.col(id).alias("id"), F.xxhash64(F.col(id), F.col(text)).alias("hash"), split.alias("lines"))
+    hashed = lines.select("id", "hash", F.transform("lines", lambda x: F.xxhash64(F.btrim(x, F.lit(" \t\r")))).alias("hashes"),
+                          F.transform("lines", lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words"))
     kind = docs.schema[id].dataType.simpleString()
-    copied = (both.select("doc.id", "doc.hash", "earlier", "hashes", "words").mapInPandas(align, f"id {kind}, hash long, removed array<int>")
-              .where(F.size("removed") > 0).groupBy("hash").agg(F.array_distinct(F.flatten(F.collect_list("removed"))).alias("_removed")))
+    blocks = stored(hashed.mapInArrow(_blocks, f"id {kind}, hash long, key long, start int, end int"))
+    owners = stored(blocks.groupBy("key").agg(F.min(F.struct(F.col("id").isNull(), "id", "hash")).alias("owner"), F.min("hash").alias("low"),
+                                              F.max("hash").alias("high")).where("low < high").select("key", F.col("owner.hash").alias("owner")))
+    copied = (blocks.join(small_side(owners), "key").where("hash <> owner").groupBy("hash")
+              .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("end") - 1)))).alias("_removed")))
 
     @F.pandas_udf("string")
     def without(texts: pd.Series, removed: pd.Series) -> pd.Series:

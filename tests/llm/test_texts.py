@@ -113,13 +113,31 @@ def test_copied_lines_leave_later_documents(documents):
     assert [rows[i].n_removed for i in range(8)] == [0, 0, 0, 2, 2, 0, 0, 1] and rows[3].key == "kept"
 
 
-def test_patience_matches_ascend():
+def test_copied_lines_leave_in_any_order(documents):
+    head, foot = "a header line of six words", "a footer line of six words"
+    texts = [f"{foot}\nfirst\n{head}", f"{head}\nsecond\n{foot}", f"{head}\nthird\n{foot}\n{head}"]
+    rows = line_dedup.remove_copied_lines(documents(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], "second", "third"]
+
+
+def test_copied_lines_equal_brute_force(documents):
     draw = random.Random(2)
-    for _ in range(3000):
-        a, b = ([draw.randrange(7) for _ in range(draw.randrange(10))] for _ in range(2))
-        found = line_dedup.patience_matches(a, b)
-        assert all(a[i] == b[j] for i, j in found)
-        assert all(x[0] < y[0] and x[1] < y[1] for x, y in zip(found, found[1:]))
+    kinds = ["", " ", "a", "b", "c c", "d d", "e e e", "f f f f f", "g g g g g g"]
+    texts = ["\n".join(draw.choices(kinds, k=draw.randint(1, 12))) for _ in range(80)]
+    filled = [[(i, x) for i, x in enumerate(t.split("\n")) if x.strip()] for t in texts]
+    earlier, expected = set(), []
+    for text, lines in zip(texts, filled):
+        runs = [lines[i:j] for i in range(len(lines)) for j in range(i + 1, len(lines) + 1)]
+        runs = {tuple(i for i, _ in r): tuple(x for _, x in r) for r in runs if sum(len(x.split()) for _, x in r) >= 5}
+        gone = {i for at, run in runs.items() if run in earlier for i in at}
+        earlier |= set(runs.values())
+        kept, with_line = [], lines[0][0] if lines else None
+        for i, x in enumerate(text.split("\n")):
+            with_line = i if x.strip() else with_line
+            kept += [x] if with_line not in gone else []
+        expected.append("\n".join(kept))
+    rows = line_dedup.remove_copied_lines(documents(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == expected != texts
 
 
 def test_mix_reaches_its_targets(documents):
