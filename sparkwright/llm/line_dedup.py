@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.llm.stored import small_side, stored
@@ -23,6 +23,17 @@ MIN_WORDS = 5  # words of the shortest block that counts as copied
 DOCS_AT_ONCE = 500  # documents whose lines a task holds as arrays
 
 
+def word_count(line: Column) -> Column:
+    """Words of a line; where spaces are rare, two Chinese or Japanese characters or twelve bytes count as one.
+
+    Twelve bytes are four characters of Thai, Lao, Khmer or Burmese.
+    """
+    spaced = F.regexp_count(line, F.lit(r"\S+"))
+    unspaced = F.greatest(F.regexp_count(line, F.lit(r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]{2}")),
+                          F.floor(F.octet_length(F.btrim(line, F.lit(" \t\r"))) / 12).cast("int"))
+    return F.when((spaced == 0) | (spaced >= MIN_WORDS), spaced).otherwise(F.greatest(spaced, unspaced))
+
+
 def shortest_blocks(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the shortest blocks that begin or end at each line start and end, the end excluded.
 
@@ -70,7 +81,7 @@ def remove_copied_lines(docs: DataFrame, id: str = "doc_id", text: str = "text")
     split = F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
     lines = docs.where(F.col(text).isNotNull()).select(F.col(id).alias("id"), F.xxhash64(F.col(id), F.col(text)).alias("hash"), split.alias("lines"))
     hashed = lines.select("id", "hash", F.transform("lines", lambda x: F.xxhash64(F.btrim(x, F.lit(" \t\r")))).alias("hashes"),
-                          F.transform("lines", lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words"))
+                          F.transform("lines", word_count).alias("words"))
     kind = docs.schema[id].dataType.simpleString()
     blocks = stored(hashed.mapInArrow(_blocks, f"id {kind}, hash long, key long, start int, end int"))
     owners = stored(blocks.groupBy("key").agg(F.min(F.struct(F.col("id").isNull(), "id", "hash")).alias("owner"), F.min("hash").alias("low"),

@@ -120,6 +120,13 @@ def test_copied_lines_leave_in_any_order(documents):
     assert [r.text for r in rows] == [texts[0], "second", "third"]
 
 
+def test_copied_lines_may_be_short_or_without_spaces(documents):
+    copied = ["roses are red\nviolets are blue", "今天的天气非常好我们去公园", "วันนี้อากาศดีมากไปเที่ยวกัน"]
+    texts = [f"{start}\n{c}\n{end}" for start, end in (("x", "y"), ("own", "end")) for c in copied]
+    rows = line_dedup.remove_copied_lines(documents(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [*texts[:3], *["own\nend"] * 3]
+
+
 def test_copied_lines_equal_brute_force(documents):
     draw = random.Random(2)
     kinds = ["", " ", "a", "b", "c c", "d d", "e e e", "f f f f f", "g g g g g g"]
