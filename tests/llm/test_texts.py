@@ -127,6 +127,12 @@ def test_copied_lines_may_be_short_or_without_spaces(documents):
     assert [r.text for r in rows] == [*texts[:3], *["own\nend"] * 3]
 
 
+def test_copied_lines_may_repeat(documents):
+    twice = "\n".join(["the first line of the block"] * 2 + ["another line of the same block"] * 2)
+    rows = line_dedup.remove_copied_lines(documents([f"h1\n{twice}\nt1", f"h2\n{twice}\nt2"])).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [f"h1\n{twice}\nt1", "h2\nt2"]
+
+
 def test_copied_lines_equal_brute_force(documents):
     draw = random.Random(2)
     kinds = ["", " ", "a", "b", "c c", "d d", "e e e", "f f f f f", "g g g g g g"]
