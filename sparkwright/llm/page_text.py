@@ -29,34 +29,66 @@ RAW = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
              "small span strike strong sub sup time tt u var wbr".split())
-# Elements and class or id words that never belong to the main text, wherever they stand.
-OUTSIDE = set("nav aside form footer button dialog menu".split())
+# Elements that never belong to the main text, wherever they stand.
+OUTSIDE = set("nav aside footer button dialog menu".split())
+# Class or id words of elements that do not either, nor do forms, unless they enclose the page's text as a whole.
 OUTSIDE_NAMES = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                     "disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
                     "promoted related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 CONTENT = {"article", "main"}
+WHOLE_PAGE = {"html", "body", "main"}  # their names describe the page
 ATTRIBUTE = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 CLOSES_PARAGRAPH = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p "
                        "pre section table ul".split())
 
 
+class Element:
+    """An open element; ``marked`` if its tag or names speak against main text."""
+
+    __slots__ = ("tag", "names", "marked", "words", "titled")
+
+    def __init__(self, tag: str, attributes: str):
+        values = [(m[1] or m[2] or m[3] or "").lower() for m in ATTRIBUTE.finditer(attributes)]
+        names = {w for v in values for w in re.split(r"[^a-z0-9]+", v) if w}
+        # A part of an article's class, as in "category-social", tells its topic.
+        telling = {w for v in values for w in v.split()} if tag == "article" else names
+        self.tag, self.names = tag, {tag, *("." + n for n in names)}
+        self.marked = tag in OUTSIDE or tag == "form" or tag not in WHOLE_PAGE and bool(telling & OUTSIDE_NAMES)
+        self.words, self.titled = 0, False  # of the blocks within, counted for marked elements only
+
+
 class Block:
     """Text between two block-level tags, with the elements around it."""
 
-    __slots__ = ("text", "words", "names", "tags", "outside", "content")
+    __slots__ = ("text", "words", "names", "tags", "marks", "outside", "content")
 
-    def __init__(self, text: str, around: list[tuple], tags: int):
+    def __init__(self, text: str, around: list[Element], tags: int):
         self.text, self.words, self.tags = text, text.count(" ") + 1, tags
-        self.names = {n for a in around for n in a[1]}
-        self.content = any(a[0] in CONTENT for a in around)
-        self.outside = any(a[2] for a in around) or (not self.content and any(a[0] == "header" for a in around))
+        self.names = {n for a in around for n in a.names}
+        self.content = any(a.tag in CONTENT for a in around)
+        self.marks = [a for a in around if a.marked or a.tag == "header" and not self.content]
+        self.outside = bool(self.marks)
+        for i, a in enumerate(around if self.marks else ()):
+            a.words += self.words
+            a.titled = a.titled or any(b.tag in ("h1", "main") for b in around[i + 1:])
+
+
+def judge_marks(blocks: list[Block], titled_only: bool = True) -> None:
+    """Set which blocks are outside the main text.
+
+    A form or name does not count against an element that holds most words of the page and its title,
+    or with ``titled_only`` unset, most words alone.
+    """
+    half = sum(b.words for b in blocks) / 2
+    for block in blocks:
+        block.outside = any(a.tag in OUTSIDE or a.words <= half or titled_only and not a.titled for a in block.marks)
 
 
 def read_blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order; unclosed and misplaced tags are put up with."""
     page = page or ""
     blocks: list[Block] = []
-    stack: list[tuple] = []
+    stack: list[Element] = []
     parts: list[str] = []
     at = tags = 0
 
@@ -64,7 +96,7 @@ def read_blocks(page: str | None) -> list[Block]:
         nonlocal tags
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
-        if text and not any(a[0] in HIDDEN for a in stack):
+        if text and not any(a.tag in HIDDEN for a in stack):
             blocks.append(Block(text, stack, tags))
             tags = 0
 
@@ -83,17 +115,17 @@ def read_blocks(page: str | None) -> list[Block]:
         flush()
         if closing:
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
+                if stack[i].tag == tag:
                     del stack[i:]
                     break
             continue
-        if tag in CLOSES_PARAGRAPH and stack and stack[-1][0] == "p" or tag == "li" and stack and stack[-1][0] == "li":
+        if tag in CLOSES_PARAGRAPH and stack and stack[-1].tag == "p" or tag == "li" and stack and stack[-1].tag == "li":
             stack.pop()
         if tag not in VOID and not attributes.endswith("/"):
-            names = {w for m in ATTRIBUTE.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower()) if w}
-            stack.append((tag, {tag, *("." + n for n in names)}, tag in OUTSIDE or bool(names & OUTSIDE_NAMES)))
+            stack.append(Element(tag, attributes))
     parts.append(page[at:])
     flush()
+    judge_marks(blocks)
     return blocks
 
 
@@ -106,7 +138,16 @@ def learn_weights(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
 
 
 def main_blocks(blocks: list[Block], weights: dict[str, float]) -> list[Block]:
-    """The contiguous run of blocks of greatest score, without what never is main text."""
+    """The best run of blocks; if all text is in forms or elements named as outside it, that of the largest."""
+    found = best_run(blocks, weights)
+    if not found and any(b.marks for b in blocks):
+        judge_marks(blocks, titled_only=False)
+        found = best_run(blocks, weights)
+    return found
+
+
+def best_run(blocks: list[Block], weights: dict[str, float]) -> list[Block]:
+    """The contiguous run of blocks of greatest score, without those outside the main text."""
     best, best_at, total, start = 0.0, (0, 0), 0.0, 0
     for i, block in enumerate(blocks):
         if total <= 0:

@@ -229,6 +229,17 @@ def test_main_text_of_pages(spark):
     assert found[2] == found[3] == found[5] == ""
 
 
+def test_names_of_wrapping_elements_do_not_empty_a_page():
+    text = ["long text of the page " * 8, "more text of the page " * 8]
+    inner = "<nav>Home News</nav><div>" + "".join(f"<p>{t}</p>" for t in text) + "</div>"
+    talk = "<div class='comments'>" + "<p>what others say about it</p>" * 90 + "</div>"
+    for page in (f"<body class='has-sidebar'>{inner}", f"<article class='post category-social'>{inner}</article>", f"<form>{inner}</form>",
+                 f"<div class='social widget'><h1>T</h1>{inner}</div><p>A line of some words that stands below the page's text</p>", inner + talk):
+        found = [b.text for b in page_text.main_blocks(page_text.read_blocks(page), {})]
+        assert [t for t in found if t.startswith(("long", "more"))] == [t.strip() for t in text], page
+        assert not {"Home News", "what others say about it"} & set(found)
+
+
 def test_empty_tables(spark, documents):
     docs = documents(["x"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
