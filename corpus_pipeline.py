@@ -15,6 +15,11 @@ from sparkwright.llm.stored import small_side, stored
 from sparkwright.sources.lines import table_path
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, a hash of id and text; it is never null, unlike ids."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier selects; it is trained on the labelled ones."""
     graded = stored(queries.document_quality(spark, tables_dir, docs).where("keep").select("doc_id").distinct())
@@ -28,9 +33,14 @@ def drop_copied_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document of smallest id of each group of near duplicates."""
-    firsts = stored(ngram_join.similar_documents(docs).where("component_id = doc_id").select("doc_id").distinct())
-    return docs.join(small_side(firsts), "doc_id", "left_semi").select(*docs.columns)
+    """The document of smallest id of each group of near duplicates, once if its row repeats; rows without an id come last."""
+    keyed = with_row_key(docs)
+    groups = (ngram_join.similar_documents(keyed.select("row_key", "text"), id="row_key")
+              .groupBy("row_key").agg(F.min("component_id").alias("group"), F.count("*").alias("n_rows")))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "n_rows")).alias("first")
+    firsts = stored(keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("group").agg(first).select("first.row_key", "first.n_rows"))
+    kept = keyed.join(small_side(firsts), "row_key")
+    return kept.where("n_rows = 1").union(kept.where("n_rows > 1").dropDuplicates(["row_key"])).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

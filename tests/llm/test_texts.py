@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sparkwright.llm import (decontamination, line_dedup, mixing, ngram_join, page_text, personal_data, quality, queries,
                              substring_dedup, token_counts)
 from sparkwright.llm.span_tagger import SpanTagger
@@ -240,6 +241,12 @@ def test_names_of_wrapping_elements_do_not_empty_a_page():
         assert not {"Home News", "what others say about it"} & set(found)
 
 
+def test_repeated_rows_stay_once(spark, documents):
+    docs = documents(["one text", "another text", "one text", None])
+    found = corpus_pipeline.keep_one_of_each_group(spark, docs.union(docs), "")
+    assert sorted(r.doc_id for r in found.collect()) == [0, 1, 3]
+
+
 def test_empty_tables(spark, documents):
     docs = documents(["x"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
