@@ -22,8 +22,7 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier selects; it is trained on the labelled ones."""
-    graded = stored(queries.document_quality(spark, tables_dir, docs).where("keep").select("doc_id").distinct())
-    return docs.join(small_side(graded), "doc_id", "left_semi").select(*docs.columns)
+    return queries.graded_documents(spark, tables_dir, docs).where("keep").select(*docs.columns)
 
 
 def drop_copied_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,16 +45,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     items = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    leaks = stored(decontamination.find_passages(docs, items).where("n_hit > 0").select("doc_id").distinct())
-    return docs.join(small_side(leaks), "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    leaks = stored(decontamination.find_passages(keyed, items, id="row_key").where("n_hit > 0").select("row_key").distinct())
+    return keyed.join(small_side(leaks), "row_key", "left_anti").select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of the mix with their ``copies``; sources weigh 5, 2, 1 in turn."""
-    sizes = stored(docs.select("doc_id", "source", queries.word_count().alias("size")))
+    keyed = with_row_key(docs)
+    sizes = stored(keyed.select("row_key", "source", queries.word_count().alias("size")))
     targets = mixing.source_targets(sizes, queries.SOURCE_WEIGHTS, queries.MAX_REPEATS)
-    chosen = mixing.mix_sources(sizes, targets).where("copies > 0").select("doc_id", "copies").distinct()
-    return docs.join(small_side(stored(chosen)), "doc_id").select(*docs.columns, "copies")
+    chosen = mixing.mix_sources(sizes, targets, id="row_key").where("copies > 0").select("row_key", "copies").distinct()
+    return keyed.join(small_side(stored(chosen)), "row_key").select(*docs.columns, "copies")
 
 
 STAGES = [

@@ -56,12 +56,16 @@ def document_ratings(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", grade.alias("grade"))
 
 
-def document_quality(spark: SparkSession, tables_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    """Each document's expected grade, its chance of the top grade, and whether selection keeps it."""
-    docs = _table(spark, tables_dir, "documents") if docs is None else docs
+def graded_documents(spark: SparkSession, tables_dir: str, docs: DataFrame) -> DataFrame:
+    """``docs`` with their expected grade, their chance of the top grade, and whether selection keeps them."""
     model = quality.train_quality(docs, document_ratings(_table(spark, tables_dir, "labels")), GRADES)
-    graded = quality.grade_texts(docs.select("doc_id", "text"), model)
-    return graded.select("doc_id", "expected_grade", "top_chance", (F.col("top_chance") >= KEEP_CHANCE).alias("keep"))
+    return quality.grade_texts(docs, model).withColumn("keep", F.col("top_chance") >= KEEP_CHANCE)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's expected grade, its chance of the top grade, and whether selection keeps it."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return graded_documents(spark, tables_dir, docs).select("doc_id", "expected_grade", "top_chance", "keep")
 
 
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

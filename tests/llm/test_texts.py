@@ -16,6 +16,7 @@ import corpus_pipeline
 from sparkwright.llm import (decontamination, line_dedup, mixing, ngram_join, page_text, personal_data, quality, queries,
                              substring_dedup, token_counts)
 from sparkwright.llm.span_tagger import SpanTagger
+from sparkwright.llm.stored import stored
 
 ODD = [None, "", "  ", "one", "One", "word " * 3000, "é 字 🎉", "a\tb\nc"]
 
@@ -247,6 +248,18 @@ def test_repeated_rows_stay_once(spark, documents):
     assert sorted(r.doc_id for r in found.collect()) == [0, 1, 3]
 
 
+def test_documents_without_id_pass_all_stages(spark, documents, tmp_path):
+    leak = " ".join(f"item{i}" for i in range(12))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = documents(["text with an id", "text without an id", "text with an id", leak]).withColumn("n_chars", F.length("text").cast("long"))
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") == 0, 0).cast("long"))
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, str(tmp_path)))
+        assert {"text with an id", "text without an id"} <= {r.text for r in docs.collect()}, name
+    assert sorted((r.text, r.doc_id) for r in docs.collect()) == [("text with an id", 0), ("text without an id", None)]
+
+
 def test_empty_tables(spark, documents):
     docs = documents(["x"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
