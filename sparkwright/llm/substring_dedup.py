@@ -1,8 +1,8 @@
-"""Removing long passages that occur more than once, over a compacted De Bruijn graph.
+"""Removing long passages that occur more than once, by comparing windows grouped by their least hash.
 
-Every ``K`` consecutive words are an edge of the graph. Of the edges in a window, the one of least
+Every ``K`` consecutive words are called an edge. Of the edges in a window, the one of least
 hash stands for it, and neighbouring windows with the same one form a path. Paths that read alike
-wherever their edge occurs do not branch: they are compared by one hash as a whole, in a join that
+wherever their edge occurs are compared by one hash as a whole, in a join that
 sees a tenth of all positions. Only where an edge lies on different paths are single windows
 compared. Positions carried along lead back to the words to remove.
 """
