@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm import decontamination, line_dedup, mixing, ngram_join, page_text, personal_data, quality, substring_dedup, token_counts, vector_search
+from sparkwright.llm import decontamination, exact_dedup, line_dedup, manifest, mixing, ngram_join, page_text, personal_data, quality, substring_dedup, token_counts, vector_search
 from sparkwright.llm.stored import stored
 from sparkwright.sources.lines import table_path
 
@@ -100,3 +102,26 @@ def copied_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without the blocks of lines that an earlier document already holds."""
     found = line_dedup.remove_copied_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document that stays for each text, copies that differ in white space only included."""
+    return exact_dedup.mark_copies(_table(spark, tables_dir, "documents"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in a hash tree of the table, and whether the copy at hand still fits the tree.
+
+    A third of the documents, chosen by a hash of their id, is checked with the letters A-Z of the text in
+    lower case, so that the check has changes to find.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    chosen = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.lit(False))
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaf = manifest.row_digest(*values, F.col("text"))
+    found = F.when(chosen, manifest.row_digest(*values, changed)).otherwise(leaf)
+    proved = manifest.build_manifest(docs.select("doc_id", "lang", leaf.alias("leaf"), found.alias("found")), "lang", ["doc_id"])
+    folded = manifest.fold_path(F.col("found"), F.col("path"))
+    return (proved.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
