@@ -7,7 +7,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm import decontamination, exact_dedup, line_dedup, manifest, mixing, ngram_join, page_text, personal_data, quality, substring_dedup, token_counts, vector_search
+from sparkwright.llm import conversation_trie, decontamination, exact_dedup, line_dedup, manifest, mixing, ngram_join, page_text, personal_data, quality, substring_dedup, token_counts, vector_search
 from sparkwright.llm.stored import stored
 from sparkwright.sources.lines import table_path
 
@@ -125,3 +125,22 @@ def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
     folded = manifest.fold_path(F.col("found"), F.col("path"))
     return (proved.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def branched_conversations(table: DataFrame) -> DataFrame:
+    """Conversations that go on from an earlier one, as regenerated answers do.
+
+    Conversation ``c`` starts with the first turns of conversation ``c - c % 5``, up to eight of them by a hash
+    of ``c``, and keeps its own turns after that number.
+    """
+    turns = conversation_trie.conversation_turns(table)
+    first = turns.select(F.col("conv_id").alias("base"), F.slice("turns", 1, 8).alias("head"))
+    shared = (F.crc32(F.col("conv_id").cast("string").cast("binary")) % 9).cast("int")
+    own = F.slice("turns", shared + 1, F.greatest(F.size("turns"), F.lit(1)))
+    return (turns.join(first, F.expr("base = conv_id - conv_id % 5"), "left")
+            .select("conv_id", F.concat(F.coalesce(F.slice("head", F.lit(1), shared), F.slice("turns", 1, 0)), own).alias("turns")))
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct beginning of the branched conversations, with what storing shared turns once would save."""
+    return conversation_trie.prefix_trie(branched_conversations(_table(spark, tables_dir, "conversations")))
