@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.hashing import hash_bucket
+from sparkwright.functions.joins import join_spread
 from sparkwright.functions.text import utf16_length, word_tokens
 from sparkwright.sources.lines import spread
 
@@ -101,6 +102,22 @@ def document_frequency(docs: DataFrame, text: str = "text") -> DataFrame:
             .agg(F.sum("doc").cast("long").alias("n_docs"), F.sum("occ").cast("long").alias("count")))
 
 
+def document_keywords(docs: DataFrame, n: int = 10, text: str = "text") -> DataFrame:
+    """``(doc_id, rank, word, count, score)``: the ``n`` words that tell a document apart best.
+
+    ``score`` is the word's count in the document times the logarithm of all documents over those with
+    the word, so a word in every document scores 0. Ties go to the word that comes first by code points. A
+    word's document frequency is copied to several tasks, between which its documents are dealt; each
+    task keeps the best words of a document before they meet.
+    """
+    counts = document_term_counts(tokenize(docs, text))
+    spread_counts = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"))
+    scored = (join_spread(counts, spread_counts, "word", "doc_id").crossJoin(F.broadcast(count_records(docs, "n_all")))
+              .withColumn("score", F.col("count") * F.log(F.col("n_all") / F.col("n_docs"))))
+    best = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select("doc_id", "rank", "word", "count", "score")
+
+
 def corpus_statistics(docs: DataFrame, text: str = "text", by: tuple[str, ...] = ()) -> DataFrame:
     """Documents, tokens, distinct words and UTF-16 word lengths of a corpus, or of each group.
 

@@ -8,6 +8,8 @@ rows: the tables are replaced, never appended to.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from sparkwright import sinks
 from sparkwright.functions.text import word_tokens
 from sparkwright.session import shared_dir
 from sparkwright.sources.documents import parse_documents
-from sparkwright.sources.lines import read_lines, table_path
+from sparkwright.sources.lines import LINE_COLUMNS, read_lines, read_text_lines, table_path
 from sparkwright.sources.points import (REASON_BAD_DIMS, REASON_BAD_LABEL, REASON_UNPARSABLE,
                                         classify_labeled_points, classify_points)
 from sparkwright.sources.reviews import classify_reviews
@@ -103,6 +105,18 @@ def ingest_reviews(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return accepted_reviews(spark.read.parquet(path))
 
 
+def land_text_files(spark: SparkSession, folders: dict[str, str], out_dir: str | None = None) -> DataFrame:
+    """Land folders of plain text files as line tables, and return all their lines with the ``source`` they are from.
+
+    ``folders`` maps the name of each table to its folder of files. The tables are written below
+    ``out_dir`` in the frame that all readers of :mod:`sparkwright.sources` take.
+    """
+    target = _target(spark, out_dir, "lines")
+    landed = [spark.read.parquet(sinks.write_snapshot(read_text_lines(spark, folder), f"{target}/{name}")).select(F.lit(name).alias("source"), *LINE_COLUMNS)
+              for name, folder in folders.items()]
+    return reduce(DataFrame.unionByName, landed)
+
+
 def ingest_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land ``doc_lines`` as the document table ``(doc_id, file_name, line_no, text, n_tokens)``."""
     target = _target(spark, out_dir, "documents")

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sparkwright.functions.hashing import md5_uniform
 from sparkwright.operators import ratings as ops
+from sparkwright.operators.recommendation import fit_ratings
+from sparkwright.operators.recommendation import predict_ratings as predict
 from sparkwright.sources.lines import read_lines, table_path
 from sparkwright.sources.reviews import parse_reviews
 
 TABLE = "review_lines"
+HELD_BACK = 0.2  # share of the reviews that predictions are judged by and do not learn from
 
 
 def _reviews(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
@@ -61,6 +66,31 @@ def top_products_report(spark: SparkSession, tables_dir: str, partitions: int =
     return ops.top_products(ops.max_normalized_rating(ops.normalize_ratings(reviews)), n)
 
 
+def top_products_by_segment(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` best products of each product category and each reviewer region, as the newest records name them."""
+    categories = ops.latest_value(spark.read.parquet(table_path(tables_dir, "product_records")), "product_id", "category")
+    regions = ops.latest_value(spark.read.parquet(table_path(tables_dir, "user_records")), "user_id", "region")
+    return ops.top_products_by_segment(ops.normalize_ratings(_reviews(spark, tables_dir)), categories, regions, n)
+
+
+def rating_against_past_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each review beside the mean of its user's earlier ones."""
+    return ops.rating_against_past_mean(_reviews(spark, tables_dir))
+
+
+def product_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low, median and high normalized rating of each product, within a hundredth of its reviews in rank."""
+    return ops.product_rating_quantiles(ops.normalize_ratings(_reviews(spark, tables_dir)))
+
+
+def predict_ratings(spark: SparkSession, tables_dir: str, seed: int = 42, partitions: int = 8) -> DataFrame:
+    """A fifth of the reviews, drawn by a hash of ``line_id``, with the rating that all others lead to expect."""
+    reviews = _reviews(spark, tables_dir).where(ops.finite("rating"))
+    draw = md5_uniform(seed, F.col("line_id"))
+    model = fit_ratings(reviews.where(draw >= HELD_BACK), seed=seed, partitions=partitions)
+    return predict(reviews.where(draw < HELD_BACK), model)
+
+
 # Reference SQL (DuckDB dialect) over a view ``review_lines``: the same review parser written
 # with string_split and regular expressions, the user mean as a window, the maxima as GROUP BY.
 REVIEWS_SQL = r"""
@@ -103,3 +133,23 @@ TOP_PRODUCTS_SQL = f"""
 SELECT row_number() OVER (ORDER BY max_norm_rating DESC, product_id)::INTEGER AS rank, product_id, max_norm_rating
 FROM ({MAX_NORMALIZED_RATING_SQL}) ORDER BY max_norm_rating DESC, product_id LIMIT 10
 """
+
+TOP_PRODUCTS_BY_SEGMENT_SQL = f"""
+WITH categories AS (SELECT product_id, category FROM product_records QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY record_id DESC) = 1),
+     regions AS (SELECT user_id, region FROM user_records QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY record_id DESC) = 1),
+     above AS ({ABOVE_USER_MEAN_SQL}),
+     maxima AS (SELECT 'category' AS dimension, category AS segment, product_id, max(norm_rating) AS max_norm_rating
+                FROM above LEFT JOIN categories USING (product_id) GROUP BY ALL
+                UNION ALL
+                SELECT 'region', region, product_id, max(norm_rating) FROM above LEFT JOIN regions USING (user_id) GROUP BY ALL)
+SELECT dimension, segment, row_number() OVER (PARTITION BY dimension, segment ORDER BY max_norm_rating DESC, product_id)::INTEGER AS rank,
+       product_id, max_norm_rating
+FROM maxima QUALIFY rank <= 10
+"""
+
+RATING_AGAINST_PAST_MEAN_SQL = f"""
+SELECT *, rating - mean_before AS past_norm_rating
+FROM (SELECT line_id, product_id, user_id, rating, count(*) OVER earlier AS n_before, avg(rating) OVER earlier AS mean_before
+      FROM ({REVIEWS_SQL})
+      WINDOW earlier AS (PARTITION BY user_id ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+"""

@@ -81,6 +81,11 @@ def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.document_frequency(_docs(spark, tables_dir))
 
 
+def document_keywords(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """``(doc_id, rank, word, count, score)``: the ``n`` most characteristic words of each document."""
+    return ops.document_keywords(_docs(spark, tables_dir), n)
+
+
 def file_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file, treated as a corpus of its own: documents, tokens, words, mean length."""
     stats = ops.corpus_statistics(_docs(spark, tables_dir, keep_source=True), by=("file_name",))
@@ -174,6 +179,14 @@ DOCUMENT_FREQUENCY_SQL = f"""
 SELECT word, count(DISTINCT doc_id)::BIGINT AS n_docs, count(*)::BIGINT AS count FROM ({TOKENS_SQL}) GROUP BY word
 """
 
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH scored AS (
+    SELECT doc_id, word, c.count, c.count * ln((SELECT count(*) FROM doc_lines)::DOUBLE / n_docs) AS score
+    FROM ({DOCUMENT_TERM_COUNTS_SQL}) c JOIN ({DOCUMENT_FREQUENCY_SQL}) f USING (word))
+SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word)::INTEGER AS rank, word, count, score
+FROM scored QUALIFY rank <= 10
+"""
+
 WORD_COUNT_REPORT_SQL = f"""
 SELECT (SELECT count(*) FROM doc_lines)::BIGINT AS n_documents,
        (SELECT count(*) FROM ({TOKENS_SQL}))::BIGINT AS n_tokens,

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-LANDING_TABLES = ("review_lines", "doc_lines", "labeled_point_lines", "point_lines")
+LANDING_TABLES = ("review_lines", "doc_lines", "labeled_point_lines", "point_lines", "product_records", "user_records")
 
 
 def duckdb_rows(sql: str, tables_dir: str, tables=LANDING_TABLES) -> tuple[list[str], list[tuple]]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sparkwright import sinks
 from sparkwright.operators import clustering as km
 from sparkwright.operators import ratings, silhouette
-from sparkwright.sources.lines import read_text_lines, spread
+from sparkwright.sources.lines import _first_ids, read_text_lines, spread
 from sparkwright.sources.points import parse_labeled_points, parse_points
 from sparkwright.streaming.runner import batch_writer, start
 
@@ -115,3 +115,22 @@ def test_folded_changes_keep_the_newest_row_of_each_key(spark, tmp_path, monkeyp
         latest = sinks.read_latest(spark, out, changes.schema, keys)
         assert {r.word: r["count"] for r in latest.collect()} == newest
     assert sinks.newest_batch(spark, f"{out}/folded")[0] == 3
+
+
+def test_line_ids_stay_when_files_come_and_go(spark, tmp_path):
+    ids = lambda: {(r.file_name, r.line_no): r.line_id for r in read_text_lines(spark, str(tmp_path)).collect()}
+    (tmp_path / "m.txt").write_text("one\ntwo\n")
+    before = ids()
+    for name in ("b.txt", "z.txt"):
+        (tmp_path / name).write_text("x\n" * 50)
+    (tmp_path / "empty.txt").write_text("")
+    after = ids()
+    assert len(before) == 2 and {k: after[k] for k in before} == before
+    assert len(after) == len(set(after.values())) == 102
+
+
+def test_files_whose_ids_overlap_are_moved(spark):
+    # Far more lines than any file has, so that hashes of names do not keep them apart.
+    files = spark.createDataFrame([(f"f{i}", 1 << 53) for i in range(60)], "file_name string, n_lines long")
+    placed = sorted((r.first_id, r.first_id + (1 << 53)) for r in _first_ids(files).collect())
+    assert len(placed) == 60 and all(a[1] <= b[0] for a, b in zip(placed, placed[1:]))

@@ -1,4 +1,5 @@
 import math
+import random
 
 from sparkwright.operators import ratings as ops
 from sparkwright.sources.reviews import classify_reviews, parse_reviews
@@ -62,3 +63,51 @@ def test_review_parser(spark, lines):
     assert rows[2]["review_time"] is not None and rows[12]["review_time"] is None
     assert rows[9]["product_id"] == "P " and rows[9]["rating"] == 4.0
     assert parse_reviews(lines(texts)).count() == 6
+
+
+def test_past_means_of_a_user_with_most_reviews(spark):
+    draw = random.Random(4)
+    rows = [(i * 3 % 2003, "p", "active" if draw.random() < 0.6 else f"u{i % 40}", float(draw.randint(1, 5))) for i in range(2003)]
+    rows[5] = (*rows[5][:2], "u5", float("nan"))
+    found = {r.line_id: r for r in ops.rating_against_past_mean(
+        spark.createDataFrame(rows, "line_id long, product_id string, user_id string, rating double"), blocks=16).collect()}
+    earlier = {}
+    for line_id, _, user, rating in sorted(rows):
+        past = earlier.setdefault(user, [])
+        row = found[line_id]
+        assert row.n_before == len(past)
+        if not past:
+            assert row.mean_before is None and row.past_norm_rating is None
+        elif math.isnan(sum(past)):
+            assert math.isnan(row.mean_before)
+        else:
+            assert math.isclose(row.mean_before, sum(past) / len(past)) and math.isclose(row.past_norm_rating, rating - row.mean_before, abs_tol=1e-12)
+        past.append(rating)
+    assert len(found) == len(rows)
+
+
+def test_quantiles_are_ratings_of_nearly_the_right_rank(spark):
+    draw = random.Random(5)
+    values = {"popular": [draw.gauss(0, 1) for _ in range(60_000)], "skewed": [draw.random() ** 9 for _ in range(5000)], "one": [0.5],
+              "few": [1.0, 2.0, 3.0], "equal": [0.25] * 900, "none": [float("nan")]}
+    rows = [(p, v) for p, vs in values.items() for v in vs]
+    found = ops.product_rating_quantiles(spark.createDataFrame(rows, "product_id string, norm_rating double").repartition(40)).collect()
+    assert {r.product_id for r in found} == set(values) - {"none"}
+    for row in found:
+        known = values[row.product_id]
+        assert row.n_reviews == len(known) and row.low <= row.median <= row.high
+        for q, value in ((0.1, row.low), (0.5, row.median), (0.9, row.high)):
+            assert value in known
+            assert sum(v < value for v in known) / len(known) <= q + 0.01 and sum(v <= value for v in known) / len(known) >= q - 0.01
+
+
+def test_segments_use_the_newest_record_and_are_cut_before_they_meet(spark):
+    norm = ops.normalize_ratings(reviews_df(spark, REVIEWS))
+    records = spark.createDataFrame([(1, "p1", "old"), (5, "p1", None), (2, "p4", "b"), (9, "p4", "a"), (3, "p9", "a")],
+                                    "record_id long, product_id string, category string")
+    regions = spark.createDataFrame([("u1", "north"), ("u2", "north")], "user_id string, region string")
+    top = ops.top_products_by_segment(norm, ops.latest_value(records, "product_id", "category"), regions, 1)
+    assert sorted(map(tuple, top.collect()), key=str) == [
+        ("category", "a", 1, "p4", 1.0), ("category", None, 1, "p1", 2.0), ("region", "north", 1, "p1", 2.0), ("region", None, 1, "p6", 1.0)]
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())  # before the exchange

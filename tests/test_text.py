@@ -1,3 +1,5 @@
+import math
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -124,3 +126,18 @@ def test_word_count_report_matches_vocabulary(spark, data_dir):
     r = text.word_count_report(spark, f"{data_dir}/sf0.001").collect()[0]
     assert r["n_words"] == text.vocabulary_size(spark, f"{data_dir}/sf0.001").collect()[0]["n_words"]
     assert r["n_documents"] == text.count_documents(spark, f"{data_dir}/sf0.001").collect()[0]["n_documents"]
+
+
+def test_keywords_equal_brute_force_with_a_word_in_every_document(spark):
+    draw = random.Random(6)
+    texts = [" ".join(["the", *draw.choices("abcdefghijklmnop", k=draw.randint(0, 30))]) for _ in range(90)] + ["", "   ", None, "the the"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(map(tuple, ops.document_keywords(docs).collect()))
+    counts = [Counter([""] if t == "" else t.rstrip(" ").split(" ") if t and t.strip(" ") else []) for t in texts]
+    n_docs = Counter(w for c in counts for w in c)
+    expected = []
+    for i, words in enumerate(counts):
+        scores = sorted((-n * math.log(len(texts) / n_docs[w]), w, n) for w, n in words.items())
+        expected += [(i, rank, w, n, -s) for rank, (s, w, n) in enumerate(scores[:10], 1)]
+    assert [r[:4] for r in found] == [r[:4] for r in expected]
+    assert all(math.isclose(a[4], b[4], abs_tol=1e-12) for a, b in zip(found, expected))
