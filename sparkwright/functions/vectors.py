@@ -1,36 +1,17 @@
 """Vector expressions over ``array<double>`` columns.
 
-Two forms of distances to centers known on the driver:
-
-* :func:`squared_distance_to` unrolls the arithmetic on array elements, which whole-stage code
-  generation compiles. The center values become constants of the generated code, so it suits a
-  query run once (scoring a clustering).
-* :func:`nearest_center` keeps all centers in one array constant and loops over it with
-  higher-order functions. The generated code does not depend on the center values, so an
-  iterative job (Lloyd rounds) compiles it once and reuses it every round.
+Centers are kept in one array constant, and higher-order functions loop over it, so the generated code does
+not depend on the center values or on their number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def squared_distance_to(features: Column, center: Sequence[float]) -> Column:
-    """Squared Euclidean distance from ``features`` to a fixed center, unrolled per coordinate."""
-    terms = []
-    for i, c in enumerate(center):
-        diff = features.getItem(i) - F.lit(float(c))
-        terms.append(diff * diff)
-    if not terms:
-        return F.lit(0.0)
-    return reduce(add, terms)
-
-
 def nearest_center(features: Column, centers: Sequence[Sequence[float]]) -> Column:
     """``struct(dist, cluster)`` of the nearest center; ties go to the lowest center number."""
     return nearest_in(features, F.lit([[float(x) for x in c] for c in centers]))
@@ -48,16 +29,6 @@ def nearest_in(features: Column, centers: Column) -> Column:
     return F.array_min(F.transform(dists, lambda d, j: F.struct(d.alias("dist"), j.alias("cluster"))))
 
 
-def per_model(df: DataFrame, n_models: int, keep: Sequence[str]) -> DataFrame:
-    """``df`` with one row per (row, model index ``m``) for ``m`` in ``[0, n_models)``."""
-    return df.select(*keep, F.explode(F.sequence(F.lit(0), F.lit(n_models - 1))).alias("m"))
-
-
-def model_table(models: Sequence[Sequence[Sequence[float]]]) -> Column:
-    """One array constant holding the centers of every model."""
-    return F.lit([[[float(x) for x in c] for c in centers] for centers in models])
-
-
 def require_dims(features: Column, dims: int) -> Column:
     """``features`` unchanged, or a job failure when a point does not have ``dims`` coordinates."""
     return (F.when(F.size(features) != F.lit(dims),

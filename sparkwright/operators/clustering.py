@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkwright.functions.vectors import nearest_center, require_dims, squared_distance_to
+from sparkwright.functions.point_batches import label_groups, point_matrix, small_batches, squared_distances
+from sparkwright.functions.vectors import nearest_center, require_dims
 from sparkwright.operators.sampling import check_labels
-from sparkwright.operators.silhouette import cluster_moments
 
 Centers = list[list[float]]
 
@@ -145,8 +145,7 @@ def mllib_centers_many(points: DataFrame, ks: Sequence[int], max_iter: int = 20,
     def fit(k: int) -> Centers:
         if k == 1:  # the seeding needs two centers; a single one is the mean
             dims = points.select(F.max(F.size("features"))).first()[0] or 0
-            means = points.agg(*[F.avg(F.col("features").getItem(i)) for i in range(dims)]).first()
-            return [list(map(float, means))]
+            return [list(r["mean"]) for r in label_groups(points.select("features", F.lit(0).alias("cluster")), dims).collect()]
         model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="v").fit(vectors)
         return [list(map(float, c)) for c in model.clusterCenters()]
 
@@ -195,11 +194,8 @@ def cluster_centroids(clustering: DataFrame, k: int | None = None) -> DataFrame:
     if sizes[0] != sizes[1]:
         raise ValueError(f"points of unequal dimension: {sizes[0]} to {sizes[1]}")
     dims = sizes[0] or 0
-    moments = cluster_moments(clustering, dims)
-    rows = [(j, m.count, list(m.mean), m.sse) for j, m in sorted(moments.items())]
-    schema = T.StructType([T.StructField("cluster", T.IntegerType()), T.StructField("size", T.LongType()),
-                           T.StructField("center", T.ArrayType(T.DoubleType())), T.StructField("sse", T.DoubleType())])
-    return clustering.sparkSession.createDataFrame(rows, schema)
+    return label_groups(clustering, dims).select(F.col("key").cast("int").alias("cluster"), F.col("n").alias("size"),
+                                                 F.col("mean").alias("center"), "sse").orderBy("cluster")
 
 
 def misassigned_points(clustering: DataFrame, centers: dict) -> DataFrame:
@@ -208,20 +204,23 @@ def misassigned_points(clustering: DataFrame, centers: dict) -> DataFrame:
     ``centers`` maps each label to its center. Returns ``(point_id, cluster, nearest_cluster,
     own_dist, nearest_dist)``; the nearest center is taken over all labels, ties to the lowest.
     """
-    labels = sorted(centers)
-    dims = len(centers[labels[0]])
-    clustering = clustering.select("point_id", "cluster", require_dims(F.col("features"), dims).alias("_f"))
-    features = F.col("_f")
-    candidates = [F.struct(squared_distance_to(features, centers[j]).alias("dist"), F.lit(j).alias("cluster"))
-                  for j in labels]
-    near = F.least(*candidates) if len(candidates) > 1 else candidates[0]
-    own = F.lit(None).cast("double")
-    for j in reversed(labels):
-        own = F.when(F.col("cluster") == j, squared_distance_to(features, centers[j])).otherwise(own)
-    scored = clustering.select("point_id", "cluster", near.alias("n"), own.alias("own_dist"))
-    return (scored.where(F.col("own_dist") > F.col("n.dist"))
-            .select("point_id", "cluster", F.col("n.cluster").alias("nearest_cluster"), "own_dist",
-                    F.col("n.dist").alias("nearest_dist")))
+    labels = np.array(sorted(centers), np.int32)
+    places = np.array([centers[j] for j in labels], np.float64)
+    dims = places.shape[1]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, max(dims, len(labels))):
+            dist = squared_distances(point_matrix(batch.column("features"), dims), places)
+            nearest, rows = dist.argmin(axis=1), np.arange(len(dist))
+            own = dist[rows, np.searchsorted(labels, batch.column("cluster").to_numpy())]
+            found = pa.record_batch([batch.column("point_id"), batch.column("cluster"), labels[nearest], own, dist[rows, nearest]],
+                                    names=["point_id", "cluster", "nearest_cluster", "own_dist", "nearest_dist"])
+            yield found.filter(pa.array(own > dist[rows, nearest]))
+
+    rows = clustering.select("point_id", "cluster", "features")
+    schema = T.StructType([*rows.schema.fields[:2], T.StructField("nearest_cluster", T.IntegerType()),
+                           T.StructField("own_dist", T.DoubleType()), T.StructField("nearest_dist", T.DoubleType())])
+    return rows.mapInArrow(compare, schema)
 
 
 # ---- many models at once --------------------------------------------------------------------

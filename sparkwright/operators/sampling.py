@@ -74,7 +74,4 @@ def stratified_sample(clustering: DataFrame, t: int, seed: int = 42, k: int | No
 
 def in_sample(seed: int, fractions: Sequence[float], cluster: str = "cluster") -> Column:
     """Sampling test for fractions already known on the driver (one per label), without a join."""
-    fraction = F.lit(0.0)
-    for j in reversed(range(len(fractions))):
-        fraction = F.when(F.col(cluster) == j, F.lit(float(fractions[j]))).otherwise(fraction)
-    return sample_key(seed) < fraction
+    return sample_key(seed) < F.coalesce(F.get(F.lit([float(f) for f in fractions]), F.col(cluster)), F.lit(0.0))

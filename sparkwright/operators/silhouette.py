@@ -12,23 +12,25 @@ closed form in the sample's count ``m_j``, mean ``mu_j`` and scatter ``SSE_j``:
     sum over q in S_j of ||p - q||^2 = m_j * ||p - mu_j||^2 + SSE_j
 
 so scoring costs O(n * k * d) instead of O(n * |S| * d), and what reaches every task is k
-per-cluster summaries (bounded by the caller's k and the dimension), folded into the scoring
-expression as constants. The centered form is used because expanding it cancels badly when
+per-cluster summaries (bounded by the caller's k and the dimension). Summaries and scores are
+computed with numpy on Arrow batches, whose cost grows with the coordinates only. The centered form is used because expanding it cancels badly when
 coordinates are large compared with the spread of a cluster.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkwright.functions.vectors import require_dims, squared_distance_to
+from sparkwright.functions.hashing import md5_uniform
+from sparkwright.functions.point_batches import (GROUPS_SCHEMA, add_points, group_rows, label_groups, merge_groups, point_matrix, small_batches,
+                                                 squared_distances)
 from sparkwright.operators.sampling import check_labels, in_sample
 
 
@@ -77,30 +79,9 @@ def cluster_dimensions(clustering: DataFrame, k: int) -> tuple[tuple[int, ...],
     return tuple(sizes), (dims.pop() if dims else 0)
 
 
-def coordinate_moments(x: Column, i: int) -> list[Column]:
-    """Mean and variance of coordinate ``i``, exact when all values are equal."""
-    same = F.min(x) == F.max(x)
-    return [F.when(same, F.min(x)).otherwise(F.avg(x)).alias(f"m{i}"),
-            F.when(same, 0.0).otherwise(F.var_pop(x)).alias(f"v{i}")]
-
-
 def cluster_moments(points: DataFrame, dims: int, cluster: str = "cluster") -> dict:
-    """``{cluster: Moments}`` of ``points``, one aggregation with partial sums in every task.
-
-    The scatter comes from the population variance per coordinate, which Spark accumulates with
-    a numerically stable update, times the count. A coordinate that is the same in all points of a
-    cluster has that very value as its mean and no variance, free of rounding.
-    """
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(dims):
-        x = F.col("features").getItem(i)
-        aggs += coordinate_moments(x, i)
-    out = {}
-    for r in points.groupBy(cluster).agg(*aggs).collect():
-        n = r["n"]
-        out[r[cluster]] = Moments(n, tuple(float(r[f"m{i}"]) for i in range(dims)),
-                                  float(n * sum(r[f"v{i}"] for i in range(dims))))
-    return out
+    """``{cluster: Moments}`` of ``points``; at most k rows reach the driver."""
+    return {r["key"]: Moments(r["n"], tuple(r["mean"]), r["sse"]) for r in label_groups(points, dims, cluster).collect()}
 
 
 def summarize(clustering: DataFrame, k: int, t: int | None, seed: int = 42,
@@ -132,24 +113,17 @@ def _divisor(summary: ClusterSummary, j: int, denominator: str) -> float:
     return float(min(summary.t, n))
 
 
-def distance_sum(summary: ClusterSummary, features: Column, j: int) -> Column:
-    """Sum of squared distances from ``features`` to the sampled points of cluster ``j``."""
-    m = summary.drawn.get(j)
-    if m is None or m.count == 0:
-        return F.lit(0.0)
-    return F.lit(float(m.count)) * squared_distance_to(features, m.mean) + F.lit(m.sse)
+def _weights(summary: ClusterSummary, divisors: list[float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Means, weights and offsets with which ``weight * ||p - mean||^2 + offset`` is a point's distance sum over the divisor.
 
-
-def mean_distances(summary: ClusterSummary, features: Column, denominator: str = "expected") -> list[Column]:
-    """``d_j`` for j in ``0..k-1``; 0 where a cluster has no sampled point or no divisor."""
-    out = []
-    for j in range(summary.k):
-        div = _divisor(summary, j, denominator)
-        if summary.drawn_count(j) == 0 or div == 0:
-            out.append(F.lit(0.0))
-        else:
-            out.append(distance_sum(summary, features, j) / F.lit(div))
-    return out
+    A cluster without sampled points or with divisor 0 has distance 0.
+    """
+    means, weights, offsets = np.zeros((summary.k, summary.dims)), np.zeros(summary.k), np.zeros(summary.k)
+    for j, divisor in enumerate(divisors):
+        m = summary.drawn.get(j)
+        if m is not None and m.count and divisor:
+            means[j], weights[j], offsets[j] = m.mean, m.count / divisor, m.sse / divisor
+    return means, weights, offsets
 
 
 def score_points(clustering: DataFrame, summary: ClusterSummary, denominator: str = "expected",
@@ -158,21 +132,33 @@ def score_points(clustering: DataFrame, summary: ClusterSummary, denominator: st
 
     ``b`` and ``s`` are NULL with a single cluster; ``s`` is NULL when ``a = b = 0``.
     """
-    checked = check_labels(clustering, summary.k).select(
-        "point_id", "cluster", *keep, require_dims(F.col("features"), summary.dims).alias("_f"))
-    d = mean_distances(summary, F.col("_f"), denominator)
-    staged = checked.select("point_id", "cluster", *keep, *[c.alias(f"d{j}") for j, c in enumerate(d)])
-    own = F.lit(None).cast("double")
-    for j in reversed(range(summary.k)):
-        own = F.when(F.col("cluster") == j, F.col(f"d{j}")).otherwise(own)
-    others = [F.when(F.col("cluster") != j, F.col(f"d{j}")) for j in range(summary.k)]
-    if len(others) >= 2:
-        nearest_other = F.least(*others)
-    else:
-        nearest_other = F.lit(None).cast("double")
-    scored = staged.select("point_id", "cluster", *keep, own.alias("a"), nearest_other.alias("b"))
-    s = F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b"))
-    return scored.select("point_id", "cluster", "a", "b", s.alias("s"), *keep)
+    means, weights, offsets = _weights(summary, [_divisor(summary, j, denominator) for j in range(summary.k)])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, summary.dims):
+            d = weights * squared_distances(point_matrix(batch.column("features"), summary.dims), means) + offsets
+            a, b, s = scores(d, batch.column("cluster").to_numpy())
+            parts = [pa.array(x, pa.float64(), from_pandas=True) for x in (a, b, s)]
+            yield pa.record_batch([batch.column("point_id"), batch.column("cluster"), *parts, *[batch.column(c) for c in keep]],
+                                  names=["point_id", "cluster", "a", "b", "s", *keep])
+
+    rows = check_labels(clustering, summary.k).select("point_id", "cluster", *keep, "features")
+    fields = {f.name: f for f in rows.schema}
+    schema = T.StructType([fields["point_id"], fields["cluster"], *[T.StructField(c, T.DoubleType()) for c in "abs"], *[fields[c] for c in keep]])
+    return rows.mapInArrow(score, schema)
+
+
+def scores(d: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``a``, ``b`` and ``s`` of points from their distances ``d`` to all clusters; NaN where undefined."""
+    rows = np.arange(len(d))
+    a = d[rows, label]
+    if d.shape[1] < 2:
+        return a, np.full(len(d), np.nan), np.full(len(d), np.nan)
+    others = d.copy()
+    others[rows, label] = np.inf
+    b = others.min(axis=1)
+    top = np.maximum(a, b)
+    return a, b, np.divide(b - a, top, out=np.full(len(d), np.nan), where=top != 0)
 
 
 def sampled_flag(summary: ClusterSummary) -> Column:
@@ -236,12 +222,19 @@ def silhouette_per_cluster(clustering: DataFrame, k: int, t: int | None = None,
 def cluster_distance_sums(clustering: DataFrame, k: int, t: int, seed: int = 42) -> DataFrame:
     """``(point_id, cluster, target_cluster, dist_sum)``: k rows per point, sums over the sample."""
     summary = summarize(clustering, k, t, seed)
-    checked = check_labels(clustering, k).select("point_id", "cluster",
-                                                 require_dims(F.col("features"), summary.dims).alias("_f"))
-    sums = F.array(*[F.struct(F.lit(j).alias("target_cluster"), distance_sum(summary, F.col("_f"), j).alias("dist_sum"))
-                     for j in range(k)])
-    return (checked.select("point_id", "cluster", F.explode(sums).alias("e"))
-            .select("point_id", "cluster", "e.target_cluster", "e.dist_sum"))
+    means, weights, offsets = _weights(summary, [1.0] * k)
+    targets = np.arange(k, dtype=np.int32)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, max(summary.dims, k)):
+            d = weights * squared_distances(point_matrix(batch.column("features"), summary.dims), means) + offsets
+            copies = np.repeat(np.arange(len(d)), k)
+            yield pa.record_batch([batch.column("point_id").take(pa.array(copies)), batch.column("cluster").take(pa.array(copies)),
+                                   np.tile(targets, len(d)), d.ravel()], names=["point_id", "cluster", "target_cluster", "dist_sum"])
+
+    rows = check_labels(clustering, k).select("point_id", "cluster", "features")
+    schema = T.StructType([*rows.schema.fields[:2], T.StructField("target_cluster", T.IntegerType()), T.StructField("dist_sum", T.DoubleType())])
+    return rows.mapInArrow(sums, schema)
 
 
 def approx_silhouette_many(points: DataFrame, models: list, sizes: list, ts: list, seed: int = 42) -> list:
@@ -251,29 +244,28 @@ def approx_silhouette_many(points: DataFrame, models: list, sizes: list, ts: lis
     ``ts[m]`` its expected sample size per cluster. Two passes serve all models: the moments of
     each model's hash sample, then the scores. Returns one value per model (None when undefined).
     """
-    from sparkwright.functions.hashing import md5_uniform
-    from sparkwright.functions.vectors import model_table, nearest_in, per_model
-
     dims, n_models = len(models[0][0]), len(models)
-    fractions = [[0.0 if t <= 0 else (1.0 if n == 0 else min(t / n, 1.0)) for n in sz] for t, sz in zip(ts, sizes)]
-    centers_of = F.element_at(model_table(models), F.col("m") + 1)
-
-    # A point above every fraction is in no model's sample, so most go before they are copied per model.
-    largest = max(f for of_model in fractions for f in of_model)
+    fractions = [np.array([0.0 if t <= 0 else (1.0 if n == 0 else min(t / n, 1.0)) for n in sz]) for t, sz in zip(ts, sizes)]
+    centers = [np.asarray(c, dtype=np.float64).reshape(len(c), dims) for c in models]
+    width = max(map(len, models))
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups: dict = {}
+        for batch in small_batches(batches, dims):
+            x, u = point_matrix(batch.column(0), dims), batch.column(1).to_numpy()
+            for m in range(n_models):
+                label = squared_distances(x, centers[m]).argmin(axis=1)
+                inside = u < fractions[m][label]
+                if inside.any():
+                    add_points(groups, x[inside], m * width + label[inside])
+        yield group_rows(groups)
+
+    # A point above every fraction is in no model's sample, so most go before they are labelled.
+    largest = float(max(f.max() for f in fractions))
     drawable = points.select("features", md5_uniform(seed, F.col("point_id")).alias("u")).where(F.col("u") < largest)
-    rows = per_model(drawable, n_models, ["features", "u"])
-    labelled = rows.select("features", "u", "m", nearest_in(F.col("features"), centers_of).getField("cluster")
-                           .alias("cluster"))
-    fraction = F.element_at(F.element_at(F.lit(fractions), F.col("m") + 1), F.col("cluster") + 1)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(dims):
-        x = F.col("features").getItem(i)
-        aggs += coordinate_moments(x, i)
     drawn: list[dict] = [{} for _ in models]
-    for r in labelled.where(F.col("u") < fraction).groupBy("m", "cluster").agg(*aggs).collect():
-        n = r["n"]
-        drawn[r["m"]][r["cluster"]] = Moments(n, tuple(float(r[f"m{i}"]) for i in range(dims)),
-                                              float(n * sum(r[f"v{i}"] for i in range(dims))))
+    for r in merge_groups(drawable.mapInArrow(sampled, GROUPS_SCHEMA)).collect():
+        drawn[r["key"] // width][r["key"] % width] = Moments(r["n"], tuple(r["mean"]), r["sse"])
 
     # d_j(p) = w_j * ||p - mu_j||^2 + c_j with w_j = m_j / divisor_j and c_j = SSE_j / divisor_j.
     means, weights, offsets = [], [], []
@@ -313,35 +305,17 @@ def _score_sums(models: list, means: list, weights: list, offsets: list, dims: i
     ws = [np.asarray(w, dtype=np.float64) for w in weights]
     cs = [np.asarray(c, dtype=np.float64) for c in offsets]
 
-    def squared(x, rows):
-        out = np.empty((len(x), len(rows)))
-        for j, r in enumerate(rows):
-            diff = x - r
-            out[:, j] = np.einsum("ij,ij->i", diff, diff)
-        return out
-
     def run(batches):
         total = np.zeros(len(models))
         n = np.zeros(len(models), np.int64)
         n_s = np.zeros(len(models), np.int64)
-        for batch in batches:
-            features = batch.column(0)
-            if len(features) == 0:
-                continue
-            if features.null_count or (pc.list_value_length(features).to_numpy(zero_copy_only=False) != dims).any():
-                raise ValueError(f"every point must have {dims} coordinates")
-            x = features.flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
-            rows = np.arange(len(x))
+        for batch in small_batches(batches, dims):
+            x = point_matrix(batch.column(0), dims)
             for m in range(len(models)):
-                label = squared(x, centers[m]).argmin(axis=1)
-                d = ws[m] * squared(x, mus[m]) + cs[m]
-                a = d[rows, label]
-                others = d.copy()
-                others[rows, label] = np.inf
-                b = others.min(axis=1)
-                top = np.maximum(a, b)
-                ok = np.isfinite(b) & (top != 0)
-                total[m] += ((b[ok] - a[ok]) / top[ok]).sum()
+                label = squared_distances(x, centers[m]).argmin(axis=1)
+                s = scores(ws[m] * squared_distances(x, mus[m]) + cs[m], label)[2]
+                ok = ~np.isnan(s)
+                total[m] += s[ok].sum()
                 n[m] += len(x)
                 n_s[m] += int(ok.sum())
         yield pa.RecordBatch.from_pydict(

@@ -1,5 +1,6 @@
 """Inputs at the limits: very long lines, equal values, one user or label only, restarts."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,3 +135,23 @@ def test_files_whose_ids_overlap_are_moved(spark):
     files = spark.createDataFrame([(f"f{i}", 1 << 53) for i in range(60)], "file_name string, n_lines long")
     placed = sorted((r.first_id, r.first_id + (1 << 53)) for r in _first_ids(files).collect())
     assert len(placed) == 60 and all(a[1] <= b[0] for a, b in zip(placed, placed[1:]))
+
+
+def test_points_of_many_coordinates_and_labels(spark):
+    # One expression per coordinate or label would take minutes here.
+    n, dims, k = 1200, 1536, 400
+    draw = np.random.default_rng(7)
+    label = np.r_[np.arange(k), draw.integers(0, k, n - k)]
+    x = draw.normal(0, 1, (k, dims))[label] + draw.normal(0, 0.7, (n, dims))
+    clustering = spark.createDataFrame([(i, x[i].tolist(), int(label[i])) for i in range(n)], "point_id long, features array<double>, cluster int").persist()
+    means = np.stack([x[label == j].mean(axis=0) for j in range(k)])
+    spread = np.array([((x[label == j] - means[j]) ** 2).sum() for j in range(k)])
+    centers = {r.cluster: r for r in km.cluster_centroids(clustering).collect()}
+    assert np.allclose([centers[j].center for j in range(k)], means) and np.allclose([centers[j].sse for j in range(k)], spread)
+    dist = np.stack([((x - m) ** 2).sum(axis=1) for m in means], axis=1)
+    moved = {r.point_id: r.nearest_cluster for r in km.misassigned_points(clustering, {j: means[j].tolist() for j in range(k)}).collect()}
+    assert moved == {i: int(dist[i].argmin()) for i in range(n) if dist[i].argmin() != label[i]}
+    d = dist + spread / np.bincount(label)
+    a, others = d[np.arange(n), label], np.where(np.arange(k) == label[:, None], np.inf, d).min(axis=1)
+    assert silhouette.exact_silhouette(clustering, k).first().silhouette == pytest.approx(((others - a) / np.maximum(a, others)).mean())
+    clustering.unpersist()
