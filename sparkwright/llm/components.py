@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     while True:
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")))  # apart from the rows, so that those of one node can be spread
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         parent = large.groupBy("a").agg(F.min("b").alias("m"))
         small = stored(large.join(parent, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))

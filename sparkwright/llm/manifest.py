@@ -109,8 +109,9 @@ def build_manifest(rows: DataFrame, group: str, order: list[str], leaf: str = "l
     after the node on the way to the root. Repeated rows are leaves of their own; no rows give no rows.
     """
     columns = [F.col(c).alias(f"c{i}") for i, c in enumerate(rows.columns)]
-    numbered = number_rows(rows.select(F.col(group).alias("group"), *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-                                       F.col(leaf).alias("leaf"), *columns), "group", [*[f"o{i}" for i in range(len(order))], "leaf"])
+    # Written first, since sorting reads its input twice and digests may take whole texts.
+    numbered = number_rows(stored(rows.select(F.col(group).alias("group"), *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
+                                       F.col(leaf).alias("leaf"), *columns)), "group", [*[f"o{i}" for i in range(len(order))], "leaf"])
     numbered = stored(numbered.select("group", "position", "n", "leaf", *[f"c{i}" for i in range(len(columns))]))
     groups = stored(number_rows(numbered.where("position = 0").select("group", F.lit(0).cast("long").alias("tree")), "tree", ["group"]))
     trees = groups.select(F.col("group").alias("named"), F.col("position").alias("tree"))

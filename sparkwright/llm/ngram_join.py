@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.llm.components import connected_components
 from sparkwright.llm.signature_tree import bitmap, may_be_similar, possible_pairs
+from sparkwright.llm.spread_joins import keep_possible
 from sparkwright.llm.stored import stored
 from sparkwright.llm.text_arrays import hash_words, in_pieces, mix, shingles
 
@@ -78,7 +79,9 @@ def _linked(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFram
             yield pa.record_batch([piece.column("id"), pa.array([s.tobytes() for s in _sets(piece.column("text"), n)], pa.binary())],
                                   names=["id", "grams"])
 
-    grams = stored(docs.join(wanted, "id", "left_semi").mapInArrow(collect, "id long, grams binary"))
+    hashed = docs.withColumn("place", F.xxhash64("id"))
+    near = keep_possible(hashed, wanted.select(F.xxhash64("id").alias("place")), "place")  # so that few texts are moved in vain
+    grams = stored(near.join(wanted, "id", "left_semi").select("id", "text").mapInArrow(collect, "id long, grams binary"))
     both = (pairs.join(grams.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b")
             .join(grams.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a"))
 
@@ -141,10 +144,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id: str =
     single = stored(same.select("r.id", "r.size", "r.keys", "r.bits", "same"))
 
     keyed = single.select("id", F.explode("keys").alias("key"))
-    counts = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    shared = stored(keyed.join(counts, "key"))
+    # Sums of a key are stored before its rows meet them, so that the rows of a frequent key can be spread.
+    counts = stored(keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"))
+    shared = stored(keep_possible(keyed, counts.select("key"), "key").join(counts, "key"))
     degree = shared.groupBy("id").agg(F.sum("members").alias("degree"))
-    leaders = shared.join(degree, "id").groupBy("key").agg(F.max(F.struct("degree", "id")).alias("leader"))
+    leaders = stored(shared.join(degree, "id").groupBy("key").agg(F.max(F.struct("degree", "id")).alias("leader")))
     first = (shared.join(leaders, "key").select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"))
              .where("a <> b").distinct())
     sizes = single.select("id", "size")
@@ -155,8 +159,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id: str =
     settled = connected_components(links)
     placed = stored(shared.join(settled.withColumnRenamed("node", "id"), "id", "left")
                     .withColumn("component", F.coalesce("component", "id")))
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("count"))
-             .where("low < high").select("key", "count", F.ceil(F.col("count") / BLOCK_CHUNK).alias("chunks")))
+    mixed = stored(placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("count"))
+                   .where("low < high").select("key", "count", F.ceil(F.col("count") / BLOCK_CHUNK).alias("chunks")))
     members = stored(placed.join(mixed, "key").join(single.select("id", "size", "bits"), "id"))
     rest = _tree_pairs(members, percent).join(first, ["a", "b"], "left_anti")
     links = links.union(_linked(read, rest, n, percent))

@@ -7,6 +7,7 @@ kinds hold a digit or an ``@``, so the tagger reads only the surroundings of tho
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -89,11 +90,13 @@ def train_tagger(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Spa
         for frame in frames:
             rows = []
             for content in frame["text"]:
+                regions = _regions(content)
+                chosen = random.Random(len(content)).sample(regions, min(len(regions), 8))  # a few of each text, so that none outweighs the rest
                 codes, tags = character_codes(_points(content)), np.zeros(len(content), np.int8)
                 for start, kind, end in rule_spans(content):
                     tags[start:end] = 2 * kind + 2
                     tags[start] = 2 * kind + 1
-                for start, end in _regions(content)[:8]:  # a few of each text, so that none outweighs the rest
+                for start, end in chosen:
                     at = max(min(start, len(content) - WINDOW), 0)
                     pad = max(WINDOW - len(content), 0)
                     rows.append([np.pad(x[at:at + WINDOW].astype(np.int8), (0, pad)).tobytes() for x in (codes, tags)])
@@ -158,7 +161,8 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger | None, id: str = "do
             counts = {f"n_{name}": [sum(s[1] == kind for s in r) for r in rules] for kind, name in enumerate(KINDS)}
             yield pd.DataFrame({"id": frame["id"], **counts, "rule_spans": list(map(_written, rules)), "spans": list(map(_written, every))})
 
-    counts = ", ".join(f"n_{k} long" for k in KINDS)
-    return (docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-            .mapInPandas(find, f"id {docs.schema[id].dataType.simpleString()}, {counts}, rule_spans string, spans string")
-            .withColumnRenamed("id", id))
+    counts = [f"n_{k}" for k in KINDS]
+    # Ids travel as strings: pandas would round large ones beside a null.
+    return (docs.select(F.col(id).cast("string").alias("id"), F.col(text).alias("text"))
+            .mapInPandas(find, f"id string, {' long, '.join(counts)} long, rule_spans string, spans string")
+            .select(F.col("id").cast(docs.schema[id].dataType).alias(id), *counts, "rule_spans", "spans"))

@@ -21,6 +21,7 @@ from sparkwright.llm.text_arrays import ASCII_NON_WORD, hash_words, in_pieces, m
 STEM_BYTES = 5
 SAMPLE_PER_GRADE = 4000  # labelled texts of each grade that the fit uses at most
 MAX_FEATURES = 1 << 13  # features of the sample that get a weight, those that tell grades apart best
+TEXT_BYTES = 1 << 20  # texts whose features are held at the same time; a longer text is taken by itself
 MIN_CHI_SQUARE = 18.0  # below this, a feature's spread over the grades may well be chance
 
 # Kinds of characters whose share of a text says something about its quality.
@@ -121,7 +122,7 @@ def train_quality(docs: DataFrame, ratings: DataFrame, n_grades: int, id: str =
     rated = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in in_pieces(batches, "text"):
+        for piece in in_pieces(batches, "text", TEXT_BYTES):
             rows, features = text_features(piece.column("text"))
             order = np.lexsort((features, rows))
             rows, features = rows[order], features[order]
@@ -172,13 +173,10 @@ def grade_texts(docs: DataFrame, model: OrdinalModel, text: Column | str = "text
     kept = [c for c in docs.columns if c not in ("expected_grade", "top_chance")]
     text = F.col(text) if isinstance(text, str) else text
 
-    @F.pandas_udf("struct<expected_grade double, top_chance double>")
-    def grades(texts):
-        import pandas as pd
-
-        batch = pa.record_batch([pa.array(texts, pa.large_string())], names=["text"])
-        tails = [model.tails(model.score(piece.column(0))) for piece in in_pieces(iter([batch]), "text")]
-        tails = np.concatenate(tails) if tails else np.zeros((0, len(model.thresholds)))
-        return pd.DataFrame({"expected_grade": tails.sum(axis=1), "top_chance": tails[:, -1]})
+    @F.arrow_udf("struct<expected_grade double, top_chance double>")
+    def grades(texts: pa.Array) -> pa.Array:
+        pieces = in_pieces(iter([pa.record_batch([texts], names=["text"])]), "text", TEXT_BYTES)
+        tails = np.concatenate([np.zeros((0, len(model.thresholds))), *[model.tails(model.score(piece.column(0))) for piece in pieces]])
+        return pa.StructArray.from_arrays([pa.array(tails.sum(axis=1)), pa.array(tails[:, -1])], names=["expected_grade", "top_chance"])
 
     return docs.select(*kept, grades(text).alias("_grades")).select(*kept, "_grades.*")

@@ -1,12 +1,14 @@
 """Words of many texts as numpy arrays, hashed without building a string for any of them.
 
-A word's hash is a polynomial of its bytes, so the hashes of all words come from one running sum
-over the text. Hashes of ``k`` consecutive words come from a running sum over word hashes alike.
+A short word's hash is a polynomial of its bytes, so the hashes of all words come from one running sum
+over the text. Polynomials modulo a power of two confuse some long patterns, so longer words are hashed one
+by one. Hashes of ``k`` consecutive words come from a running sum over word hashes alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +18,7 @@ import pyarrow.compute as pc
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 ASCII_NON_WORD = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
+SHORT = 32  # bytes of a range that a polynomial keeps apart from all others of its length
 SCAN_BYTES = 1 << 20  # bytes hashed at a time, few enough for the processor's cache
 TOGETHER_BYTES = 8 << 20  # bytes of texts whose words are held at the same time
 
@@ -74,6 +77,8 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
         a, b = start[at:to] - low, end[at:to] - low
         out[at:to] = mix((total[b] - total[a]) * _power(_INVERSE, len(part))[a])
         at = to
+    for i in np.flatnonzero(end - start > SHORT):
+        out[i] = int.from_bytes(blake2b(data[start[i]:end[i]].tobytes(), digest_size=8).digest(), "little")
     return out
 
 

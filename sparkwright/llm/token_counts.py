@@ -199,11 +199,12 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int, text: str = "text
             for _, part in frame.groupby(step, sort=False):
                 yield pd.DataFrame({"id": part["id"], "n_bytes": part["n_bytes"], "n_tokens": counter.count(part["text"])})
 
-    rows = docs.select(F.col(id).alias("id"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
+    # Ids travel as strings: pandas would round large ones beside a null.
+    rows = docs.select(F.col(id).cast("string").alias("id"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
                        F.col(text).alias("text"))
     kind = docs.schema[id].dataType.simpleString()
-    return (rows.mapInPandas(run, f"id {kind}, n_bytes long, n_tokens long")
-            .select(F.col("id").alias(id), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
+    return (rows.mapInPandas(run, "id string, n_bytes long, n_tokens long")
+            .select(F.col("id").cast(kind).alias(id), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
 
 
 def default_model_file(name: str) -> str:

@@ -3,7 +3,10 @@
 Each vector is scaled to length 1, rotated at random into ``bits`` dimensions and kept as the signs
 of its coordinates plus one number, its inner product with those signs. Both give an unbiased
 estimate of the cosine with any query and a bound on its error. Only vectors whose upper bound
-reaches a query's k-th best lower bound are compared on the original components.
+reaches a query's k-th best so far are compared on the original components, which lie beside the codes.
+
+Every query meets every code, in blocks: codes stay in the tasks that made them, and queries are sent to
+them in rounds of bounded size. A task hands on no more than ``k`` vectors per query.
 """
 
 from __future__ import annotations
@@ -19,9 +22,12 @@ from sparkwright.llm.stored import stored
 
 BITS = 512
 ERROR_WIDTH = 3.0  # standard deviations that the error bound allows for
-CODE_BLOCK, QUERY_BLOCK, STRIPE = 1 << 16, 1 << 10, 1 << 12
+QUERY_BLOCK, STRIPE = 1 << 10, 1 << 12
+BLOCK_BYTES = 16 << 20  # original components of the vectors in one block
+ROUND_BYTES = 64 << 20  # queries that are sent to all tasks at a time
+PAIRS_AT_ONCE = 1 << 15  # pairs compared on their original components together
 
-_BLOCK = "ids binary, values binary, scale binary"
+_BLOCK = "ids binary, values binary, scale binary, vectors binary"
 
 
 def _rotation(size: int, bits: int) -> np.ndarray:
@@ -38,45 +44,64 @@ def _matrix(vectors: pa.Array, size: int) -> np.ndarray:
 
 
 def _blocks(vectors: DataFrame, size: int, bits: int, rows: int, as_codes: bool) -> DataFrame:
-    """Codes or rotated vectors of up to ``rows`` rows packed into one."""
+    """Codes or rotated vectors of up to ``rows`` rows packed into one, with their originals."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = _rotation(size, bits)
         for batch in batches:
             for at in range(0, batch.num_rows, rows):
                 part = batch.slice(at, rows)
-                turned = _matrix(part.column("v"), size).astype(np.float32) @ turn.T
+                unit = _matrix(part.column("v"), size)
+                turned = unit.astype(np.float32) @ turn.T
                 values = np.packbits(turned > 0, axis=1) if as_codes else turned
                 scale = np.abs(turned).sum(axis=1) / np.sqrt(turned.shape[1])
                 yield pa.record_batch([pa.array([x.tobytes()], pa.binary()) for x in
-                                       (np.asarray(part.column("id"), np.int64), values, scale.astype(np.float32))],
-                                      names=["ids", "values", "scale"])
+                                       (np.asarray(part.column("id"), np.int64), values, scale.astype(np.float32), unit)],
+                                      names=["ids", "values", "scale", "vectors"])
 
     return vectors.mapInArrow(pack, _BLOCK)
 
 
-def _candidates(codes: tuple, queries: tuple, k: int, width: int) -> pa.RecordBatch:
-    """Pairs of one code block and one query block that may belong to the ``k`` nearest."""
-    ids, scale = np.frombuffer(codes[0], np.int64), np.frombuffer(codes[2], np.float32)
-    bits = np.frombuffer(codes[1], np.uint8).reshape(len(ids), -1)
-    query_ids = np.frombuffer(queries[0], np.int64)
-    turned = np.frombuffer(queries[1], np.float32).reshape(len(query_ids), -1)
-    error = (ERROR_WIDTH * np.sqrt(np.maximum(1 - scale ** 2, 0)) / scale / np.sqrt(width - 1)).astype(np.float32)
-    best = np.full((k, len(query_ids)), -np.inf, np.float32)
-    kept = []
-    for at in range(0, len(ids), STRIPE):
-        to = min(at + STRIPE, len(ids))
-        signs = np.unpackbits(bits[at:to], axis=1).astype(np.float32) * 2 - 1
-        near = signs @ turned.T / (scale[at:to, None] * np.float32(np.sqrt(width)))
-        near[ids[at:to, None] == query_ids[None, :]] = -np.inf
-        low = near - error[at:to, None]
-        best = -np.sort(-np.concatenate([best, -np.partition(-low, min(k, to - at) - 1, axis=0)[:k]]), axis=0)[:k]
-        v, q = np.nonzero((near + error[at:to, None] >= best[-1]) & (near > -np.inf))
-        kept.append((q, v + at, low[v, q], near[v, q] + error[at + v]))
-    q, v, low, high = (np.concatenate(x) for x in zip(*kept))
-    stay = high >= best[-1][q]
-    return pa.record_batch([pa.array(query_ids[q[stay]]), pa.array(ids[v[stay]]), pa.array(low[stay]), pa.array(high[stay])],
-                           names=["query_id", "vec_id", "low", "high"])
+class _Nearest:
+    """The ``k`` nearest vectors so far of each query of a block."""
+
+    def __init__(self, queries: dict, k: int, size: int, width: int):
+        self.ids = np.frombuffer(queries["q_ids"], np.int64)
+        self.turned = np.frombuffer(queries["q_values"], np.float32).reshape(len(self.ids), -1)
+        self.unit = np.frombuffer(queries["q_vectors"], np.float64).reshape(-1, size)
+        self.k, self.width = k, width
+        self.query, self.found, self.score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        self.floor = np.full(len(self.ids), -np.inf)
+
+    def add(self, codes: dict) -> None:
+        """Compare all vectors of a code block."""
+        ids, scale = np.frombuffer(codes["ids"], np.int64), np.frombuffer(codes["scale"], np.float32)
+        bits = np.frombuffer(codes["values"], np.uint8).reshape(len(ids), -1)
+        unit = np.frombuffer(codes["vectors"], np.float64).reshape(len(ids), -1)
+        error = (ERROR_WIDTH * np.sqrt(np.maximum(1 - scale ** 2, 0)) / scale / np.sqrt(self.width - 1)).astype(np.float32)
+        for at in range(0, len(ids), STRIPE):
+            to = min(at + STRIPE, len(ids))
+            signs = np.unpackbits(bits[at:to], axis=1).astype(np.float32) * 2 - 1
+            near = signs @ self.turned.T / (scale[at:to, None] * np.float32(np.sqrt(self.width)))
+            near[ids[at:to, None] == self.ids[None, :]] = -np.inf
+            low = near - error[at:to, None]
+            floor = self.floor if to - at < self.k else np.maximum(self.floor, np.partition(low, to - at - self.k, axis=0)[to - at - self.k])
+            v, q = np.nonzero((near + error[at:to, None] >= floor) & (near > -np.inf))
+            exact = [np.einsum("ij,ij->i", unit[at + v[i:i + PAIRS_AT_ONCE]], self.unit[q[i:i + PAIRS_AT_ONCE]]) for i in range(0, len(v), PAIRS_AT_ONCE)]
+            self._keep(q, ids[at + v], np.concatenate([*exact, np.zeros(0)]))
+
+    def _keep(self, query: np.ndarray, found: np.ndarray, score: np.ndarray) -> None:
+        query, found, score = np.r_[self.query, query], np.r_[self.found, found], np.r_[self.score, score]
+        order = np.lexsort([found, -score, query])
+        query = query[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        best = rank < self.k
+        self.query, self.found, self.score = query[best], found[order][best], score[order][best]
+        full = rank == self.k - 1
+        self.floor[query[full]] = score[order][full]
+
+    def rows(self) -> pa.RecordBatch:
+        return pa.record_batch([self.ids[self.query], self.found, self.score], names=["query_id", "vec_id", "score"])
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, id: str = "vec_id", vector: str = "embedding",
@@ -100,33 +125,32 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, id: str = "vec
     clean = clean.where(F.size("v") == size)
     width = len(_rotation(size, bits))
 
-    codes = _blocks(clean, size, bits, CODE_BLOCK, True)
-    asked = stored(_blocks(clean.where("asks").select("id", "v").repartition(F.floor(F.col("id") / QUERY_BLOCK)), size, bits, QUERY_BLOCK, False)
-                   .withColumn("block", F.monotonically_increasing_id()))
-    numbers = asked.select(F.row_number().over(Window.orderBy("block")).alias("n"), "block")  # one row per query block
-    asked = stored(asked.join(numbers, "block").select("n", *[F.col(c).alias(f"q_{c}") for c in ("ids", "values", "scale")]))
-    pairs = (codes.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(max(asked.count(), 1))))).join(asked, "n"))
+    # Of equal vectors only the k + 1 smallest ids can be among anyone's k nearest.
+    copies = Window.partitionBy("v").orderBy("id")
+    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    candidates = clean.withColumn("nth", F.row_number().over(copies)).where(F.col("nth") <= k + 1).select("id", "v").repartition(parts)
+    codes = stored(_blocks(candidates, size, bits, max(BLOCK_BYTES // (8 * size), 1), True))
+    blocks = stored(_blocks(clean.where("asks").select("id", "v"), size, bits, QUERY_BLOCK, False).withColumn("n", F.monotonically_increasing_id()))
+    blocks = blocks.select("n", *[F.col(c).alias(f"q_{c}") for c in ("ids", "values", "vectors")])
+    in_round = max(ROUND_BYTES // (QUERY_BLOCK * (4 * width + 8 * size)), 1)
+    numbers = [r.n for r in blocks.select("n").orderBy("n").toLocalIterator()]  # one number per thousand queries
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nearest: dict[int, _Nearest] = {}
         for batch in batches:
-            for row in batch.to_pylist():
-                yield _candidates((row["ids"], row["values"], row["scale"]), (row["q_ids"], row["q_values"]), k, width)
-
-    found = stored(pairs.mapInArrow(compare, "query_id long, vec_id long, low float, high float"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("low"), "vec_id")
-    floors = (found.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= k)
-              .groupBy("query_id").agg(F.when(F.count("*") == k, F.min("low")).alias("floor")))
-    close = found.join(floors, "query_id").where(F.col("floor").isNull() | (F.col("high") >= F.col("floor"))).select("query_id", "vec_id")
-
-    both = (close.join(clean.select(F.col("id").alias("vec_id"), "v"), "vec_id")
-            .join(clean.where("asks").select(F.col("id").alias("query_id"), F.col("v").alias("q")), "query_id"))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cosine = np.einsum("ij,ij->i", _matrix(batch.column("v"), size), _matrix(batch.column("q"), size))
-            yield pa.record_batch([batch.column("query_id"), batch.column("vec_id"), pa.array(cosine)], names=["query_id", "vec_id", "score"])
-
-    scored = both.select("query_id", "vec_id", "v", "q").mapInArrow(score, "query_id long, vec_id long, score double")
+            for i in range(batch.num_rows):
+                row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
+                if row["n"] not in nearest:
+                    nearest[row["n"]] = _Nearest(row, k, size, width)
+                nearest[row["n"]].add(row)
+        for found in nearest.values():
+            yield found.rows()
+
+    schema = "query_id long, vec_id long, score double"
+    found = vectors.sparkSession.createDataFrame([], schema)
+    for at in range(0, len(numbers), in_round):
+        queries = F.broadcast(blocks.where(F.col("n").between(numbers[at], numbers[min(at + in_round, len(numbers)) - 1])))
+        found = found.union(stored(codes.crossJoin(queries).mapInArrow(compare, schema)))
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (scored.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+    return (found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -272,3 +272,20 @@ def test_empty_tables(spark, documents):
                    mixing.mix_sources(sized, mixing.source_targets(sized, [1.0], 3.0)),
                    page_text.extract_main_text(docs.select("doc_id", "text"), "doc_id", "text")):
         assert result.count() == 0
+
+
+def test_long_words_of_the_same_letters_stay_apart(documents):
+    word = "ab"
+    while len(word) < 1024:  # a sequence that polynomial hashes confuse with its complement
+        word += word.translate(str.maketrans("ab", "ba"))
+    found = ngram_join.similar_documents(documents([word, word.translate(str.maketrans("ab", "ba")), word])).collect()
+    assert {r.doc_id: r.component_id for r in found} == {0: 0, 1: 1, 2: 0}
+
+
+def test_large_ids_beside_null_ones_stay_exact(spark):
+    rows = [(9007199254740993, "call +1 202 555 0143"), (None, "x"), (9007199254740995, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    counted = token_counts.count_tokens(docs, token_counts.default_model_file("piece_bpe_32k.model"), 4096)
+    searched = personal_data.find_personal_data(docs, None)
+    for found in (counted, searched):
+        assert [r.doc_id for r in found.collect()] == [r[0] for r in rows]

@@ -28,3 +28,21 @@ def test_few_and_no_vectors(spark):
     assert [(r.vec_id, r["rank"]) for r in nearest_vectors(few, F.col("vec_id") == 0, 5).orderBy("rank").collect()] == [(2, 1), (1, 2)]
     assert nearest_vectors(few.limit(0), F.col("vec_id") == 0, 5).count() == 0
     assert nearest_vectors(few, F.lit(False), 5).count() == 0
+
+
+def test_recall_on_many_vectors_with_a_frequent_one(spark):
+    draw = np.random.default_rng(2)
+    unit = draw.normal(size=(12_000, 48))
+    unit[4000:8000] = unit[3]  # a third of all rows are copies
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<double>")
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    found = {}
+    for r in nearest_vectors(table, F.col("vec_id") % 50 == 0, 5).collect():
+        found.setdefault(r.query_id, {})[r["rank"]] = r.vec_id
+    hits = 0
+    for query, got in found.items():
+        cosine = np.round(unit @ unit[query], 12)
+        cosine[query] = -2
+        hits += len(set(np.lexsort([np.arange(len(cosine)), -cosine])[:5].tolist()) & set(got.values()))
+    assert sorted(found) == list(range(0, 12_000, 50)) and hits >= 0.99 * 5 * len(found)
+    assert [found[5000][i] for i in range(1, 6)] == [3, 4000, 4001, 4002, 4003]
