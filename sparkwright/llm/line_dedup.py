@@ -11,8 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,13 +89,14 @@ def remove_copied_lines(docs: DataFrame, id: str = "doc_id", text: str = "text")
     copied = (blocks.join(small_side(owners), "key").where("hash <> owner").groupBy("hash")
               .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("end") - 1)))).alias("_removed")))
 
-    @F.pandas_udf("string")
-    def without(texts: pd.Series, removed: pd.Series) -> pd.Series:
-        out = []
-        for content, gone in zip(texts, removed):
-            gone = set(gone) if gone is not None else ()
-            out.append("\n".join(x for i, x in enumerate(content.split("\n")) if i not in gone) if gone else content)
-        return pd.Series(out, dtype=object)
+    @F.arrow_udf("string")
+    def without(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        changed = removed.is_valid()
+        left = []
+        for content, gone in zip(texts.filter(changed).to_pylist(), removed.filter(changed)):
+            gone = set(gone.as_py())
+            left.append("\n".join(x for i, x in enumerate(content.split("\n")) if i not in gone))
+        return pc.replace_with_mask(texts, changed, pa.array(left, texts.type))
 
     rows = docs.withColumn("_key", F.xxhash64(F.col(id), F.col(text))).join(copied.withColumnRenamed("hash", "_key"), "_key", "left")
     n_lines = F.when(F.col(text).isNull(), 0).otherwise(F.size(split)).cast("long")

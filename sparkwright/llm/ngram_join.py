@@ -27,6 +27,7 @@ from sparkwright.llm.stored import stored
 from sparkwright.llm.text_arrays import hash_words, in_pieces, mix, shingles
 
 BLOCKS, ORDERS = 32, 3
+TEXT_BYTES = 1 << 20  # texts whose sets a task compares together
 BLOCK_CHUNK = 2000  # documents of one block that a task holds from either side
 FEW = 8  # a block of no more documents is paired by a join, as a tree would be a single node
 
@@ -74,27 +75,26 @@ def _linked(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFram
     pairs = stored(pairs)
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in in_pieces(batches, "text"):
-            yield pa.record_batch([piece.column("id"), pa.array([s.tobytes() for s in _sets(piece.column("text"), n)], pa.binary())],
-                                  names=["id", "grams"])
-
     hashed = docs.withColumn("place", F.xxhash64("id"))
     near = keep_possible(hashed, wanted.select(F.xxhash64("id").alias("place")), "place")  # so that few texts are moved in vain
-    grams = stored(near.join(wanted, "id", "left_semi").select("id", "text").mapInArrow(collect, "id long, grams binary"))
-    both = (pairs.join(grams.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b")
-            .join(grams.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a"))
+    # Texts are moved rather than their sets, which take three times the room.
+    texts = stored(near.join(wanted, "id", "left_semi").select("id", "text"))
+    both = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a").sortWithinPartitions("a")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, x = None, None
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("grams_a"), batch.column("grams_b")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield pa.record_batch([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return both.select("a", "b", "grams_a", "grams_b").mapInArrow(compare, "a long, b long")
+            for piece in in_pieces(iter([batch]), "text_b", TEXT_BYTES):
+                keep = []
+                for i, y in enumerate(_sets(piece.column("text_b"), n)):
+                    a = piece.column("a")[i].as_py()
+                    if a != last:
+                        last, x = a, next(_sets(piece.column("text_a").slice(i, 1), n))
+                    shared = len(np.intersect1d(x, y, assume_unique=True))
+                    keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
+                yield pa.record_batch([piece.column("a"), piece.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def _tree_pairs(members: DataFrame, percent: int) -> DataFrame:

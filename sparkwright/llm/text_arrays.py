@@ -20,7 +20,7 @@ ASCII_NON_WORD = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x6
 
 SHORT = 32  # bytes of a range that a polynomial keeps apart from all others of its length
 SCAN_BYTES = 1 << 20  # bytes hashed at a time, few enough for the processor's cache
-TOGETHER_BYTES = 8 << 20  # bytes of texts whose words are held at the same time
+TOGETHER_BYTES = 2 << 20  # bytes of texts whose words are held at the same time
 
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 _BYTE = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
