@@ -76,9 +76,8 @@ def _linked(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFram
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
 
     hashed = docs.withColumn("place", F.xxhash64("id"))
-    near = keep_possible(hashed, wanted.select(F.xxhash64("id").alias("place")), "place")  # so that few texts are moved in vain
-    # Texts are moved rather than their sets, which take three times the room.
-    texts = stored(near.join(wanted, "id", "left_semi").select("id", "text"))
+    # Only texts that a pair names, and few others, are moved; their sets would take three times the room.
+    texts = stored(keep_possible(hashed, wanted.select(F.xxhash64("id").alias("place")), "place").select("id", "text"))
     both = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a").sortWithinPartitions("a")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
