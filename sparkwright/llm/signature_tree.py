@@ -14,7 +14,7 @@ import numpy as np
 
 BITMAP_WORDS = 32  # of 64 bits each
 FAN_OUT = 8
-PAIRS_AT_ONCE = 1 << 15
+PAIRS_AT_ONCE = 1 << 12
 
 
 def bitmap(hashes: np.ndarray) -> np.ndarray:
