@@ -223,6 +223,41 @@ def misassigned_points(clustering: DataFrame, centers: dict) -> DataFrame:
     return rows.mapInArrow(compare, schema)
 
 
+def refine_clustering(clustering: DataFrame, dims: int, max_iter: int = 20) -> DataFrame:
+    """Every point with the label that k-means gives it when started from the clustering's own centers.
+
+    Returns ``(point_id, features, cluster, new_cluster, dist_before, dist_after)``: squared distances to the
+    first center of the old label and the final center of the new one. Labels without points take no part.
+    """
+    points = persist_for_rounds(clustering.select("point_id", "features", "cluster"))
+    try:
+        means = {r["cluster"]: r["center"] for r in cluster_centroids(points).collect()}
+        labels = np.array(sorted(means), np.int32)
+        start = [list(means[j]) for j in labels.tolist()]
+        final = lloyd(points, start, max_iter)[0] if start else []
+    finally:
+        points.unpersist()
+    before, after = (np.array(c, np.float64).reshape(-1, dims) for c in (start, final))
+
+    def relabel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, max(dims, len(labels))):
+            at = point_matrix(batch.column("features"), dims)
+            dist, rows = squared_distances(at, after), np.arange(len(at))
+            nearest = dist.argmin(axis=1)
+            apart = at - before[np.searchsorted(labels, batch.column("cluster").to_numpy())]
+            yield pa.record_batch([*batch.columns, labels[nearest], np.einsum("ij,ij->i", apart, apart), dist[rows, nearest]],
+                                  names=[*batch.schema.names, "new_cluster", "dist_before", "dist_after"])
+
+    return clustering.select("point_id", "features", "cluster").mapInArrow(
+        relabel, "point_id long, features array<double>, cluster int, new_cluster int, dist_before double, dist_after double")
+
+
+def label_moves(refined: DataFrame) -> DataFrame:
+    """``(cluster, new_cluster, n_points, cost_before, cost_after)`` of a refined clustering."""
+    return refined.groupBy("cluster", "new_cluster").agg(F.count("*").alias("n_points"), F.sum("dist_before").alias("cost_before"),
+                                                         F.sum("dist_after").alias("cost_after"))
+
+
 # ---- many models at once --------------------------------------------------------------------
 #
 # A sweep over cluster counts fits several independent models on the same points. Each pass
@@ -336,3 +371,19 @@ def lloyd_many(points: DataFrame, starts: list[Centers], max_iter: int) -> list[
         for pos, i in enumerate(active):
             final[i] = stats[pos]
     return [(centers[i], final[i]) for i in range(len(starts))]
+
+
+def kmeans_elbow(points: DataFrame, ks: Sequence[int], max_iter: int = 20, seed: int = 42) -> DataFrame:
+    """``(k, k_found, n_points, centers, cost, explained)`` of default k-means for every k of ``ks``.
+
+    Fitted centers are moved on by Lloyd rounds until they rest, at most ``max_iter`` times; those without points are
+    left out. ``explained`` is the part of the spread around the common mean that the clusters take away, null if there is none.
+    """
+    fitted = lloyd_many(points, mllib_centers_many(points, [1, *ks], max_iter, seed), max_iter)
+    spread = sum(r["sse"] for r in fitted[0][1].values())
+    rows = []
+    for k, (centers, stats) in zip(ks, fitted[1:]):
+        used = [list(map(float, centers[j])) for j in sorted(stats)]
+        cost = float(sum(r["sse"] for r in stats.values()))
+        rows.append((k, len(used), sum(r["n"] for r in stats.values()), used, cost, 1 - cost / spread if spread else None))
+    return points.sparkSession.createDataFrame(rows, "k int, k_found int, n_points long, centers array<array<double>>, cost double, explained double")

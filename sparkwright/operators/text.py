@@ -48,6 +48,13 @@ def word_count_salted(tokens: DataFrame, buckets: int = 8, seed: int = 42) -> Da
     return first.groupBy("word").agg(F.sum("partial").cast("long").alias("count"))
 
 
+def word_count_by_file_salted(tokens: DataFrame, buckets: int = 8, seed: int = 42) -> DataFrame:
+    """``(file_name, word, count)`` in two rounds, so that the words of one huge file are spread over ``buckets`` parts."""
+    salted = tokens.withColumn("bucket", hash_bucket(seed, buckets, F.col("doc_id"), F.col("pos")))
+    first = salted.groupBy("bucket", "file_name", "word").agg(F.count("*").alias("partial"))
+    return first.groupBy("file_name", "word").agg(F.sum("partial").cast("long").alias("count"))
+
+
 def word_count_by_partition(docs: DataFrame, partitions: int = 8, text: str = "text") -> DataFrame:
     """Word counts in two rounds: per (input partition, word) over at least ``partitions``
     partitions, then per word."""
@@ -118,6 +125,28 @@ def document_keywords(docs: DataFrame, n: int = 10, text: str = "text") -> DataF
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select("doc_id", "rank", "word", "count", "score")
 
 
+def corpus_phrases(docs: DataFrame, min_count: int = 5, min_lift: int = 2, text: str = "text") -> DataFrame:
+    """Neighbouring words that stand together at least ``min_lift`` times as often as chance would put them.
+
+    Returns ``(first_word, second_word, count, first_count, second_count, lift)`` of the pairs that occur
+    ``min_count`` times or more. Pairs do not span documents; counts are those of the whole corpus.
+    """
+    words = word_count(tokenize(docs, text, keep=()))
+    total = words.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    tokens = docs.select(word_tokens(F.col(text)).alias("w")).where(F.size("w") > 1)
+    neighbours = F.arrays_zip(F.slice("w", F.lit(1), F.size("w") - 1).alias("first_word"), F.slice("w", F.lit(2), F.size("w") - 1).alias("second_word"))
+    pairs = (tokens.select(F.inline(neighbours).alias("first_word", "second_word")).groupBy("first_word", "second_word")
+             .agg(F.count("*").alias("count")).where(F.col("count") >= min_count))
+    # A frequent word stands in many pairs, so both joins spread them by the other word.
+    counted = join_spread(pairs, words.select(F.col("word").alias("first_word"), F.col("count").alias("first_count")), "first_word", "second_word")
+    counted = join_spread(counted, words.select(F.col("word").alias("second_word"), F.col("count").alias("second_count")), "second_word", "first_word")
+    exact = "decimal(18,0)"  # products of two counts pass 64 bits
+    often = (F.col("count").cast(exact) * F.lit(total).cast(exact)
+             >= (F.col("first_count") * min_lift).cast(exact) * F.col("second_count").cast(exact))
+    lift = F.col("count").cast("double") * total / (F.col("first_count").cast("double") * F.col("second_count"))
+    return counted.where(often).select("first_word", "second_word", "count", "first_count", "second_count", lift.alias("lift"))
+
+
 def corpus_statistics(docs: DataFrame, text: str = "text", by: tuple[str, ...] = ()) -> DataFrame:
     """Documents, tokens, distinct words and UTF-16 word lengths of a corpus, or of each group.
 

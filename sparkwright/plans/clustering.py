@@ -192,12 +192,13 @@ SWEEP_SCHEMA = T.StructType([
 
 
 def sweep(points: DataFrame, k_start: int, h: int, max_iter: int, sample_size: int, seed: int,
-          default_init: bool) -> list[tuple]:
+          default_init: bool, exact: bool = False) -> list[tuple]:
     """Rows ``(k, k_found, t, silhouette, cost)`` for k in ``[k_start, k_start + h)``.
 
     With the reproducible start all models are fitted together, one pass per Lloyd round for all
     of them; MLlib fits run concurrently, one per k, on one cached copy of the points. The final
     labelling, the sample moments and the scores of all models then take one pass each.
+    ``exact`` appends the number of points and the silhouette over all of them to each row.
     """
     ks = list(range(k_start, k_start + h))
     if default_init:
@@ -211,8 +212,12 @@ def sweep(points: DataFrame, k_start: int, h: int, max_iter: int, sample_size: i
     costs = [float(sum(r["sse"] for r in st.values())) for st in stats]
     ts = [sample_size // k for k in ks]
     scores = sil.approx_silhouette_many(points, models, sizes, ts, seed)
-    return [(k, len(c), t, s if len(c) == k else None, cost)
+    rows = [(k, len(c), t, s if len(c) == k else None, cost)
             for k, c, t, s, cost in zip(ks, models, ts, scores, costs)]
+    if exact:  # a sample as large as the largest cluster leaves nothing out
+        full = sil.approx_silhouette_many(points, models, sizes, [max(n) for n in sizes], seed)
+        rows = [(*row, sum(n), s if len(c) == k else None) for row, n, s, k, c in zip(rows, sizes, full, ks, models)]
+    return rows
 
 
 def kmeans_sweep(spark: SparkSession, tables_dir: str, k_start: int = 2, h: int = 9, max_iter: int = 20,
@@ -226,6 +231,28 @@ def kmeans_sweep(spark: SparkSession, tables_dir: str, k_start: int = 2, h: int
     return spark.createDataFrame(rows, SWEEP_SCHEMA).select("k", "t", "silhouette", "cost")
 
 
+def silhouette_by_k_exact(spark: SparkSession, tables_dir: str, k_start: int = 2, h: int = 9, max_iter: int = 20,
+                          sample_size: int = 1000, seed: int = 42, partitions: int = 8) -> DataFrame:
+    """``(k, n_points, exact_silhouette, silhouette)`` of the reproducible sweep, to see how far sampling drifts."""
+    points = km.persist_for_rounds(read_full_points(spark, tables_dir, partitions))
+    try:
+        rows = sweep(points, k_start, h, max_iter, sample_size, seed, default_init=False, exact=True)
+    finally:
+        points.unpersist()
+    return spark.createDataFrame([(k, n, full, sampled) for k, _, _, sampled, _, n, full in rows],
+                                 "k int, n_points long, exact_silhouette double, silhouette double")
+
+
+def kmeans_elbow(spark: SparkSession, tables_dir: str, k_start: int = 1, h: int = 10, max_iter: int = 20, seed: int = 42,
+                 partitions: int = 8) -> DataFrame:
+    """Cost of default k-means for each k of the range, and the share of the points' spread that it explains."""
+    points = km.persist_for_rounds(read_full_points(spark, tables_dir, partitions))
+    try:
+        return km.kmeans_elbow(points, range(k_start, k_start + h), max_iter, seed)
+    finally:
+        points.unpersist()
+
+
 def kmeans_sweep_report(spark: SparkSession, tables_dir: str, k_start: int = 2, h: int = 9, max_iter: int = 20,
                         sample_size: int = 1000, partitions: int = 8, seed: int = 42) -> DataFrame:
     """The cluster-count search job: points read once into ``partitions`` tasks and cached for

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkwright import sinks
 from sparkwright.functions.text import word_tokens
+from sparkwright.operators import clustering as km
 from sparkwright.session import shared_dir
 from sparkwright.sources.documents import parse_documents
 from sparkwright.sources.lines import LINE_COLUMNS, read_lines, read_text_lines, table_path
@@ -140,6 +141,17 @@ def ingest_points(spark: SparkSession, tables_dir: str, dims: int = 7, out_dir:
     return accepted_points(spark.read.parquet(path))
 
 
+def refine_clustering(spark: SparkSession, tables_dir: str, k: int = 6, dims: int = 2, max_iter: int = 20,
+                      out_dir: str | None = None) -> DataFrame:
+    """Repair the given clustering by k-means from its own centers; returns how many points moved between which clusters.
+
+    The refined table, one row per point with its old and new label, is written to ``out_dir``.
+    """
+    outcomes = labeled_point_outcomes(read_lines(spark, table_path(tables_dir, "labeled_point_lines")), k, dims)
+    refined = km.refine_clustering(accepted_labeled_points(outcomes), dims, max_iter)
+    return km.label_moves(spark.read.parquet(sinks.write_snapshot(refined, _target(spark, out_dir, "refined_points"))))
+
+
 def quarantine_summary(spark: SparkSession, tables_dir: str, k: int = 6, labeled_dims: int = 2,
                        point_dims: int = 7) -> DataFrame:
     """Rejected lines per (table, file, reason) across the three validating landing jobs."""

@@ -9,6 +9,7 @@ from sparkwright.functions.hashing import md5_uniform
 from sparkwright.operators import ratings as ops
 from sparkwright.operators.recommendation import fit_ratings
 from sparkwright.operators.recommendation import predict_ratings as predict
+from sparkwright.operators.similarity import similar_products as similar
 from sparkwright.sources.lines import read_lines, table_path
 from sparkwright.sources.reviews import parse_reviews
 
@@ -91,6 +92,11 @@ def predict_ratings(spark: SparkSession, tables_dir: str, seed: int = 42, partit
     return predict(reviews.where(draw < HELD_BACK), model)
 
 
+def similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that the same users rate alike, for lists of what else people liked."""
+    return similar(ops.normalize_ratings(_reviews(spark, tables_dir)))
+
+
 # Reference SQL (DuckDB dialect) over a view ``review_lines``: the same review parser written
 # with string_split and regular expressions, the user mean as a window, the maxima as GROUP BY.
 REVIEWS_SQL = r"""
@@ -153,3 +159,12 @@ FROM (SELECT line_id, product_id, user_id, rating, count(*) OVER earlier AS n_be
       FROM ({REVIEWS_SQL})
       WINDOW earlier AS (PARTITION BY user_id ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 """
+
+SIMILAR_PRODUCTS_SQL = f"""
+WITH v AS (SELECT user_id, product_id, avg(norm_rating) AS v FROM ({NORMALIZE_RATINGS_SQL}) WHERE isfinite(norm_rating) GROUP BY ALL),
+     lengths AS (SELECT product_id, sqrt(sum(v * v)) AS length FROM v GROUP BY ALL HAVING count(*) >= 20 AND length > 1e-9)
+SELECT a.product_id AS product_a, b.product_id AS product_b, sum(a.v * b.v) / any_value(la.length * lb.length) AS similarity
+FROM v a JOIN v b ON a.user_id = b.user_id AND a.product_id < b.product_id
+JOIN lengths la ON la.product_id = a.product_id JOIN lengths lb ON lb.product_id = b.product_id
+GROUP BY ALL HAVING similarity >= 0.1
+"""

@@ -86,6 +86,16 @@ def document_keywords(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
     return ops.document_keywords(_docs(spark, tables_dir), n)
 
 
+def corpus_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbouring words that belong together, with how much more often than by chance they meet."""
+    return ops.corpus_phrases(_docs(spark, tables_dir))
+
+
+def word_count_by_file_salted(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataFrame:
+    """``(file_name, word, count)`` through ``buckets`` hash buckets, then per file and word."""
+    return ops.word_count_by_file_salted(ops.tokenize(_docs(spark, tables_dir, keep_source=True), keep=("doc_id", "file_name")), buckets)
+
+
 def file_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file, treated as a corpus of its own: documents, tokens, words, mean length."""
     stats = ops.corpus_statistics(_docs(spark, tables_dir, keep_source=True), by=("file_name",))
@@ -187,6 +197,19 @@ SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word)
 FROM scored QUALIFY rank <= 10
 """
 
+CORPUS_PHRASES_SQL = f"""
+WITH counts AS ({WORD_COUNT_SQL}),
+     pairs AS (SELECT first_word, second_word, count(*)::BIGINT AS count
+               FROM (SELECT word AS first_word, lead(word) OVER (PARTITION BY doc_id ORDER BY pos) AS second_word FROM ({TOKENS_SQL}))
+               WHERE second_word IS NOT NULL GROUP BY ALL HAVING count(*) >= 5)
+SELECT first_word, second_word, p.count, a.count AS first_count, b.count AS second_count,
+       p.count::DOUBLE * (SELECT sum(count) FROM counts) / (a.count::DOUBLE * b.count) AS lift
+FROM pairs p JOIN counts a ON a.word = first_word JOIN counts b ON b.word = second_word
+WHERE p.count::HUGEINT * (SELECT sum(count) FROM counts) >= 2 * a.count::HUGEINT * b.count
+"""
+
+WORD_COUNT_BY_FILE_SALTED_SQL = f"SELECT file_name, word, count(*)::BIGINT AS count FROM ({TOKENS_SQL}) GROUP BY file_name, word"
+
 WORD_COUNT_REPORT_SQL = f"""
 SELECT (SELECT count(*) FROM doc_lines)::BIGINT AS n_documents,
        (SELECT count(*) FROM ({TOKENS_SQL}))::BIGINT AS n_tokens,

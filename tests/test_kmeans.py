@@ -94,3 +94,38 @@ def test_joint_sweep_equals_one_model_at_a_time(spark):
         assert rows[k][2] == 60 // k
         assert rows[k][3] == pytest.approx(expected, abs=1e-9)
         assert rows[k][4] == pytest.approx(sum(r["sse"] for r in model.collect()), rel=1e-9)
+
+
+def test_refined_clusters_and_moves(spark):
+    import random
+
+    draw = random.Random(5)
+    places = {1: (0.0, 0.0), 4: (6.0, 0.0), 5: (0.0, 6.0)}
+    truth = [draw.choice(list(places)) for _ in range(300)]
+    given = [label if draw.random() < 0.8 else draw.choice(list(places)) for label in truth]
+    rows = [(i, [x + draw.gauss(0, 0.5) for x in places[label]], old) for i, (label, old) in enumerate(zip(truth, given))]
+    refined = km.refine_clustering(spark.createDataFrame(rows, "point_id long, features array<double>, cluster int"), 2)
+    found = {r.point_id: r for r in refined.collect()}
+    assert [found[i].new_cluster for i in range(300)] == truth
+    for label in places:
+        old = [r[1] for r in rows if r[2] == label]
+        center = [sum(x) / len(old) for x in zip(*old)]
+        assert all(abs(found[i].dist_before - sum((a - b) ** 2 for a, b in zip(f, center))) < 1e-9 for i, f, c in rows if c == label)
+    moves = km.label_moves(refined).collect()
+    assert sum(r.n_points for r in moves) == 300 and sum(r.cost_after for r in moves) < sum(r.cost_before for r in moves)
+
+
+def test_elbow_explains_spread(spark):
+    rows = [(i, [float(i % 3) * 100, float(i % 2)]) for i in range(60)]
+    found = km.kmeans_elbow(spark.createDataFrame(rows, "point_id long, features array<double>"), range(1, 9)).collect()
+    assert found[0].centers == [[100.0, 0.5]] and found[0].explained == 0 and all(r.n_points == 60 for r in found)
+    assert found[2].explained > 0.99 and found[7].k_found <= 6
+    same = km.kmeans_elbow(spark.createDataFrame([(i, [1.0, 2.0]) for i in range(9)], "point_id long, features array<double>"), [2]).collect()[0]
+    assert (same.k_found, same.cost, same.explained) == (1, 0.0, None)
+
+
+def test_silhouettes_agree_where_nothing_is_left_out(spark, data_dir):
+    from sparkwright.plans import clustering
+
+    rows = clustering.silhouette_by_k_exact(spark, f"{data_dir}/sf0.001", h=3, sample_size=10**9).collect()
+    assert len(rows) == 3 and all(r.exact_silhouette == r.silhouette for r in rows)
