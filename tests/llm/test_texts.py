@@ -242,6 +242,47 @@ def test_names_of_wrapping_elements_do_not_empty_a_page():
         assert not {"Home News", "what others say about it"} & set(found)
 
 
+def test_comments_notices_and_short_lines_of_pages():
+    text = "long text of the page " * 8
+    talk = f"<p>{text}a</p><h4>Ann</h4><p>{text}b</p>"
+    cases = {
+        f"<article><h1>T</h1><p>{text}</p></article><section><h2>Comments</h2>{talk}</section>": ["T", text],
+        f"<article><h1>T</h1><p>{text}</p><h2>12 comments</h2>{talk}<h2>Sources</h2><p>A book</p></article>": ["T", text, "Sources", "A book"],
+        f"<article><p>{text}</p><p class='notice'>Take care</p><section class='related work'><h2>Work</h2><p>By others</p></section>"
+        "<div class='related'><a href='/1'>See this too</a></div></article>": [text, "Take care", "Work", "By others"],
+        "<h1>Short page</h1><p>Few words only here.</p><p>Bye.</p>": ["Short page", "Few words only here.", "Bye."],
+        f"<ul><li><a href='/'>Home</a></li></ul><h1>T</h1><p>{text}</p><p>Bye.</p><h3>Comments (2)</h3>{talk}": ["T", text, "Bye."],
+    }
+    for page, expected in cases.items():
+        found = [b.text for b in page_text.main_blocks(page_text.read_blocks(f"<body>{page}</body>"), {})]
+        assert found == [t.strip() for t in expected], page
+
+
+def test_learned_weights_find_the_text_of_unmarked_pages(spark, monkeypatch):
+    draw = random.Random(4)
+    words = [f"w{i}" for i in range(300)]
+
+    def part(name, element="div"):
+        lines = [" ".join(draw.choices(words, k=draw.randint(8, 40))) for _ in range(draw.randint(1, 4))]
+        return lines, f"<{element} class='{name}'>" + "".join(f"<p>{line}</p>" for line in lines) + f"</{element}>"
+
+    rows, expected = [], {}
+    for i in range(120):  # made-up pages of one site, half of which mark their text by an article element
+        parts = [part("teaser"), part("rail")]
+        text = part("story body", "article" if i % 2 else "div")
+        parts.insert(draw.randint(0, 2), text)
+        rows.append((i, "<body>" + "".join(p for _, p in parts) + "</body>"))
+        expected[i] = "\n".join(text[0])
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+
+    def right():
+        return sum(r.text == expected[r.page_id] for r in page_text.extract_main_text(pages).collect() if r.page_id % 2 == 0)
+
+    assert right() >= 57
+    monkeypatch.setattr(page_text, "learn_weights", lambda counts: {})
+    assert right() <= 10
+
+
 def test_repeated_rows_stay_once(spark, documents):
     docs = documents(["one text", "another text", "one text", None])
     found = corpus_pipeline.keep_one_of_each_group(spark, docs.union(docs), "")
