@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sparkwright import sinks
 from sparkwright.functions.text import word_tokens
 from sparkwright.operators import clustering as km
+from sparkwright.operators.hotspots import find_hotspots, hotspot_summary
 from sparkwright.session import shared_dir
 from sparkwright.sources.documents import parse_documents
 from sparkwright.sources.lines import LINE_COLUMNS, read_lines, read_text_lines, table_path
@@ -152,6 +153,18 @@ def refine_clustering(spark: SparkSession, tables_dir: str, k: int = 6, dims: in
     return km.label_moves(spark.read.parquet(sinks.write_snapshot(refined, _target(spark, out_dir, "refined_points"))))
 
 
+def pickup_hotspots(spark: SparkSession, tables_dir: str, radius: float = 0.0100005, parts: int = 500, k: int = 6,
+                    out_dir: str | None = None) -> DataFrame:
+    """``(point_id, dense, hotspot)``: where pickups crowd, found from their positions alone; strays have no hot spot.
+
+    The table of hot spots, with the pickups and mean position of each, is written to ``out_dir``.
+    """
+    outcomes = labeled_point_outcomes(read_lines(spark, table_path(tables_dir, "labeled_point_lines")), k, dims=2)
+    found = find_hotspots(accepted_labeled_points(outcomes), radius, parts)
+    sinks.write_snapshot(hotspot_summary(found), _target(spark, out_dir, "hotspots"))
+    return found.select("point_id", "dense", "hotspot")
+
+
 def quarantine_summary(spark: SparkSession, tables_dir: str, k: int = 6, labeled_dims: int = 2,
                        point_dims: int = 7) -> DataFrame:
     """Rejected lines per (table, file, reason) across the three validating landing jobs."""
