@@ -60,3 +60,12 @@ def test_late_reviews_counts(spark, tmp_path):
     df.withColumn("received_at", F.to_timestamp("received_at")).write.parquet(str(tmp_path / "review_lines.parquet"))
     r = ingest.late_reviews(spark, str(tmp_path)).collect()
     assert [(x["n_reviews"], x["n_late"]) for x in r] == [(2, 1)]
+
+
+def splits(table):
+    return table._jdf.queryExecution().optimizedPlan().toString().count("split(")
+
+
+def test_review_lines_are_split_once(lines):
+    rows = lines(["a,b,1.0"]).withColumn("received_at", F.lit(None).cast("timestamp"))
+    assert splits(ingest.accepted_reviews(ingest.review_outcomes(rows))) == 1
