@@ -69,3 +69,9 @@ def splits(table):
 def test_review_lines_are_split_once(lines):
     rows = lines(["a,b,1.0"]).withColumn("received_at", F.lit(None).cast("timestamp"))
     assert splits(ingest.accepted_reviews(ingest.review_outcomes(rows))) == 1
+
+
+def test_point_lines_are_split_once(lines):
+    rows = lines(["1.0,2.0,3"])
+    assert splits(ingest.accepted_labeled_points(ingest.labeled_point_outcomes(rows))) == 1
+    assert splits(ingest.accepted_points(ingest.point_outcomes(rows))) == 1
